@@ -54,6 +54,13 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
 
+def backtest_vs_actual(predictions: DataFrame, actuals: DataFrame, keys: Keys = ("series_id",)) -> DataFrame:
+    """Pair every model's holdout predictions with the actual values by series
+    and month (and the row number ``t``, which only tells repeated rows of one
+    month apart), never by array position."""
+    return predictions.join(actuals.select(*keys, "ds", "t", "y"), [*keys, "ds", "t"])
+
+
 def model_comparison(backtest: DataFrame, keys: Keys = ("series_id",)) -> DataFrame:
     """MAE, RMSE and MAPE per series and model over holdout pairs where both
     values are finite; a model with no such pair is left out. MAPE is in
