@@ -10,7 +10,7 @@ from tillcast.plans import models, series
 
 @pytest.fixture(scope="module")
 def all_rows(spark, sf0001):
-    return models._all_rows(spark, sf0001, models.ALL_MODELS, 12, 5).persist()
+    return models._rows(spark, sf0001, models.ALL_MODELS, 12, 5).persist()
 
 
 def test_every_eligible_series_gets_every_model(spark, sf0001, all_rows):
