@@ -88,12 +88,12 @@ def fill_month_gaps(prepared: DataFrame, keys: Keys = ("series_id",)) -> DataFra
     generated in place, so no join and no second shuffle is needed.
     """
     w = series_window(keys)
-    nxt = F.lead("ds").over(w)
-    base = prepared.withColumn("_next", nxt)
+    month, nxt = F.trunc("ds", "month"), F.trunc(F.lead("ds").over(w), "month")
+    base = prepared.withColumn("_month", month).withColumn("_next", nxt)
     gaps = (
-        base.filter(F.months_between(F.col("_next"), F.col("ds")) > 1)
+        base.filter(F.months_between(F.col("_next"), F.col("_month")) > 1)
         .select(*keys, F.explode(F.sequence(
-            F.add_months(F.col("ds"), 1), F.add_months(F.col("_next"), -1),
+            F.add_months(F.col("_month"), 1), F.add_months(F.col("_next"), -1),
             F.expr("INTERVAL 1 MONTH"))).alias("ds"))
         .withColumn("y", F.lit(0.0))
         .withColumn("filled", F.lit(True))

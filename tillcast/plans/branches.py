@@ -25,6 +25,12 @@ def branch_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.monthly_sales(clean_lines(spark, data_dir), BRANCH)
 
 
+def branch_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales per company, branch and month: the series branch forecasts
+    and target comparisons start from."""
+    return branch_monthly(spark, data_dir).select("company", "branch", "ds", "y")
+
+
 def branch_forecast_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch: next month's seasonal-naive forecast from clean monthly
     sales, the sales target in force for that month, and attainment."""
@@ -141,8 +147,13 @@ FROM p l JOIN p b ON b.company = l.company AND b.branch = l.branch AND b.t = l.n
 WHERE l.t = l.n - 1 AND l.n >= 6
 """
 
+BRANCH_MONTHLY_SALES_SQL = "WITH " + CLEAN_LINES_SQL + """
+SELECT company, branch, period AS ds, SUM(amount) AS y FROM clean GROUP BY company, branch, period
+"""
+
 #: Reference SQL per job name.
 REFERENCE_SQL = {
+    "branch_monthly_sales": BRANCH_MONTHLY_SALES_SQL,
     "branch_forecast_vs_target": BRANCH_FORECAST_VS_TARGET_SQL,
     "target_attainment_history": TARGET_ATTAINMENT_HISTORY_SQL,
     "family_forecast_accuracy": FAMILY_FORECAST_ACCURACY_SQL,

@@ -220,6 +220,10 @@ MONTHLY_SALES_SQL = _with_clean("""
 SELECT company, period AS ds, SUM(amount) AS y FROM clean GROUP BY company, period
 """)
 
+MONTHLY_SALES_AND_LINES_SQL = _with_clean("""
+SELECT company, period AS ds, SUM(amount) AS y, COUNT(*) AS lines FROM clean GROUP BY company, period
+""")
+
 DAILY_SALES_SQL = _with_clean("""
 SELECT company, business_date, SUM(amount) AS sales, COUNT(DISTINCT doc_id) AS transactions
 FROM clean GROUP BY company, business_date

@@ -407,8 +407,50 @@ UNION ALL
 SELECT series_id, 'forecast', ds, NULL, yhat, yhat_lower, yhat_upper FROM band
 """)
 
+FEATURE_MATRIX_SQL = _with_series("""
+, f AS (
+  SELECT series_id, ds, t, y, n, n_test, least(12, n_train - 1) AS L,
+""" + "".join(
+    f"         lag(y, {k}) OVER (PARTITION BY series_id ORDER BY t) AS p{k},\n" for k in range(1, 13)) + """
+""" + "".join(
+    f"         CASE WHEN n >= {k} THEN AVG(y) OVER (PARTITION BY series_id ORDER BY t ROWS BETWEEN {k} PRECEDING"
+    f" AND 1 PRECEDING) END AS rm{k},\n" for k in (3, 6, 12)) + """
+         CASE WHEN n >= 3 THEN COALESCE(stddev_samp(y) OVER (PARTITION BY series_id ORDER BY t
+                                        ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) END AS rstd3
+  FROM split)
+SELECT series_id, ds, t, y,
+""" + "".join(f"       CASE WHEN {k} <= L THEN p{k} END AS lag_{k},\n" for k in range(1, 13)) + """
+       rm3, rm6, rm12, rstd3, CAST(t % 12 + 1 AS INTEGER) AS month,
+       sin(2 * pi() * (t % 12 + 1) / 12) AS month_sin, cos(2 * pi() * (t % 12 + 1) / 12) AS month_cos,
+       t AS trend, p1 - p2 AS diff_prev, t >= n - least(n_test, (n - L) // 2) AS is_test
+FROM f WHERE t >= L
+""")
+
+SLIDING_SEQUENCES_SQL = _with_series("""
+, r AS (SELECT *, MIN(y) FILTER (WHERE t < n_train) OVER (PARTITION BY series_id) AS lo,
+                  MAX(y) FILTER (WHERE t < n_train) OVER (PARTITION BY series_id) AS hi,
+               least(6, n_train // 2) AS k FROM split),
+sc AS (SELECT *, CASE WHEN hi = lo THEN 0 ELSE (y - lo) / (hi - lo) END AS s FROM r),
+l AS (SELECT *, [""" + ", ".join(
+    f"lag(s, {k}) OVER (PARTITION BY series_id ORDER BY t)" for k in range(6, 0, -1)) + """] AS lags FROM sc)
+SELECT series_id, ds, t, list_slice(lags, 7 - k, 6) AS inputs, s AS label, t >= n - n_test AS is_test
+FROM l WHERE t >= k
+""")
+
+FILL_MONTH_GAPS_SQL = _with_series("""
+, bounds AS (SELECT series_id, MIN(ds) AS lo, MAX(ds) AS hi FROM prepared GROUP BY series_id),
+months AS (SELECT series_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS ds FROM bounds)
+SELECT series_id, ds, y, false AS filled FROM prepared
+UNION ALL
+SELECT m.series_id, m.ds, 0.0, true FROM months m
+WHERE NOT EXISTS (SELECT 1 FROM prepared p WHERE p.series_id = m.series_id AND p.ds = m.ds)
+""")
+
 #: Reference SQL per job name.
 REFERENCE_SQL = {
+    "feature_matrix": FEATURE_MATRIX_SQL,
+    "sliding_sequences": SLIDING_SEQUENCES_SQL,
+    "fill_month_gaps": FILL_MONTH_GAPS_SQL,
     "prepare_series": PREPARE_SERIES_SQL,
     "history_gate": HISTORY_GATE_SQL,
     "holdout_split": HOLDOUT_SPLIT_SQL,
