@@ -13,6 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Python workers run one per core, so numerical libraries inside them must
+#: not start thread pools of their own.
+SINGLE_THREAD_ENV = {"OPENBLAS_NUM_THREADS": "1", "OMP_NUM_THREADS": "1", "MKL_NUM_THREADS": "1"}
+
 #: Settings every session of this library relies on.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    **{f"spark.executorEnv.{k}": v for k, v in SINGLE_THREAD_ENV.items()},
 }
 
 
@@ -39,6 +44,15 @@ def build_session(master: str = "local[*]", app_name: str = "tillcast",
     return spark
 
 
+def single_threaded_workers(spark: SparkSession) -> None:
+    """Make Python workers started for later UDFs use one numerical thread
+    each (unless the session already chose otherwise). Several workers per
+    machine each running a full BLAS thread pool slow every one of them."""
+    env = spark.sparkContext.environment
+    for key, value in SINGLE_THREAD_ENV.items():
+        env.setdefault(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -36,8 +36,8 @@ from tillcast.sources.formats import DELIMITERS
 
 #: Most cells a line may have; extra cells are ignored.
 MAX_FIELDS = 48
-LINES_SCHEMA = "path string, line_no long, value string"
-CELLS_SCHEMA = "path string, line_no long, cells array<string>"
+LINES_SCHEMA = "path string, line_no long, value string, first string"
+CELLS_SCHEMA = "path string, line_no long, cells array<string>, head array<string>, head_no long"
 OUTPUT_COLUMNS = (*ERP_COLUMNS, "path", "line_no")
 
 
@@ -47,9 +47,10 @@ class MissingColumns(ValueError):
 
 # Line sources --------------------------------------------------------------
 
-def text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Numbered lines ``(path, line_no, value)`` of plain-text files, read in
-    parallel splits. Blank lines are dropped; numbering counts them."""
+def _text_parts(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Lines with their block, and one small row per file block with the
+    block's first row id, the lines before it in its file, and the file's
+    first line."""
     base = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -58,15 +59,33 @@ def text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
     per_file = Window.partitionBy("path").orderBy("_block")
     blocks = (
-        base.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        base.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"),
+                                           F.min_by("value", "_id").alias("_block_head"))
         .withColumn("_before", F.coalesce(
             F.sum("_n").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("first", F.first("_block_head").over(per_file.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("_n", "_block_head")
     )
-    return (
-        base.join(blocks, ["path", "_block"])
-        .select("path", (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")
-        .filter(F.col("value") != "")
-    )
+    return base, blocks
+
+
+def _numbered(base: DataFrame, blocks: DataFrame) -> DataFrame:
+    line_no = (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no")
+    extra = [c for c in blocks.columns if c not in ("path", "_block", "_first", "_before")]
+    return (base.join(blocks, ["path", "_block"])
+            .select("path", line_no, "value", *extra)
+            .filter(F.col("value") != ""))
+
+
+def text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Numbered lines ``(path, line_no, value, first)`` of plain-text files,
+    read in parallel splits; ``first`` is the file's first line. Blank lines
+    are dropped; numbering counts them.
+
+    One small aggregate per file block (first row id, line count, first line)
+    gives every block's offset and the file's first line; it is joined back
+    to the lines, which are never shuffled."""
+    return _numbered(*_text_parts(spark, paths))
 
 
 def _decompress(data: bytes) -> bytes:
@@ -92,16 +111,22 @@ def _split_lines(path: str, data: bytes) -> pd.DataFrame:
     lines = text.split("\n")
     if lines and lines[-1] == "":
         lines.pop()
-    frame = pd.DataFrame({"line_no": range(1, len(lines) + 1),
-                          "value": [ln[:-1] if ln.endswith("\r") else ln for ln in lines]})
-    frame.insert(0, "path", path)
+    values = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+    frame = pd.DataFrame({
+        "path": pd.Series([path] * len(values), dtype=object),
+        "line_no": pd.Series(range(1, len(values) + 1), dtype="int64"),
+        "value": pd.Series(values, dtype=object),
+        "first": pd.Series([values[0] if values else ""] * len(values), dtype=object),
+    })
     return frame[frame["value"] != ""]
 
 
 def _lines_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            yield _split_lines(path, bytes(content))
+            frame = _split_lines(path, bytes(content))
+            if len(frame):
+                yield frame
 
 
 def binary_lines(spark: SparkSession, paths: str | Sequence[str], glob: str | None = None) -> DataFrame:
@@ -187,8 +212,10 @@ def _cells_of_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
                 rows = xlsx_rows(bytes(content))
             except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
                 rows = []
-            yield pd.DataFrame({"path": [path] * len(rows), "line_no": [r[0] for r in rows],
-                                "cells": [r[1] for r in rows]})
+            if rows:
+                yield pd.DataFrame({"path": [path] * len(rows), "line_no": [r[0] for r in rows],
+                                    "cells": [r[1] for r in rows], "head": [rows[0][1]] * len(rows),
+                                    "head_no": [rows[0][0]] * len(rows)})
 
 
 def excel_cells(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -200,16 +227,22 @@ def excel_cells(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 # Naming columns ------------------------------------------------------------
 
-def _csv_cells(value: Column, delimiter: Column) -> Column:
+def _csv_struct(value: Column, delimiter: Column) -> Column:
+    """The line parsed into ``_c0``..``_c47`` with the file's delimiter. Only
+    the matching branch runs, and the caller keeps the struct as its own
+    column so each line is parsed once."""
     schema = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
 
     def parse(sep: str) -> Column:
-        s = F.from_csv(value, schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-        return F.array(*[s[f"_c{i}"] for i in range(MAX_FIELDS)])
+        return F.from_csv(value, schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
 
     return F.when(delimiter == ";", parse(";")).when(delimiter == ",", parse(",")).otherwise(parse("\t"))
 
 
+def _as_array(struct_col: str) -> Column:
+    return F.array(*[F.col(struct_col)[f"_c{i}"] for i in range(MAX_FIELDS)])
+
+
 def _delimiter_of(line: Column) -> Column:
     counts = [F.length(line) - F.length(F.replace(line, F.lit(d), F.lit(""))) for d in DELIMITERS]
     semi, comma, tab = counts
@@ -221,37 +254,40 @@ def _normalise(names: Column) -> Column:
     return F.transform(names, lambda n: F.upper(F.trim(n)))
 
 
-def _name_columns(cells: DataFrame, markers: Sequence[str], header: bool | None,
-                  mapping: Mapping[str, str] | None) -> DataFrame:
-    """Turn ``(path, line_no, cells)`` rows into the ERP schema.
-
-    ``header``: True, every file has a header line; False, none has; None,
-    a file has one when its first line holds a known name (or, with a
-    ``mapping``, a mapped name)."""
-    heads = (
-        cells.groupBy("path")
-        .agg(F.min_by("cells", "line_no").alias("_head"), F.min("line_no").alias("_head_no"))
-        .withColumn("_names", _normalise(F.col("_head")))
-    )
+def _file_layout(files: DataFrame, markers: Sequence[str], header: bool | None,
+                 mapping: Mapping[str, str] | None) -> DataFrame:
+    """Per file (``head``: its first row's cells): whether that row is a
+    header and, for each ERP column, its position among the header names
+    (through ``mapping`` for unknown names; 0 when absent). Runs on one row
+    per file, never per line."""
+    names = _normalise(F.col("head"))
     if mapping:
         lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k.strip().upper()),
                                                                           F.lit(v.strip().upper()))])
-        heads = heads.withColumn("_names", F.transform("_names", lambda n: F.coalesce(lookup[n], n)))
+        names = F.transform(names, lambda n: F.coalesce(lookup[n], n))
     known = F.array(*[F.lit(m) for m in (list(markers) + ([v.strip().upper() for v in mapping.values()]
                                                           if mapping else []))])
+    targets = F.array(*[F.lit(name.upper()) for name in ERP_COLUMNS])
+    out = files.withColumn("_names", names)
     if header is None:
         has_header = F.coalesce(F.exists("_names", lambda n: F.coalesce(F.array_contains(known, n), F.lit(False))),
                                 F.lit(False))
     else:
         has_header = F.lit(header)
-    heads = heads.withColumn("_has_header", has_header).drop("_head")
-    rows = cells.join(heads, "path")
-    data = rows.filter(~(F.col("_has_header") & (F.col("line_no") == F.col("_head_no"))))
-    line_no = F.when(F.col("_has_header"), F.col("line_no") - F.col("_head_no")).otherwise(
-        F.col("line_no") - F.col("_head_no") + 1)
+    return (out.withColumn("_has_header", has_header)
+            .withColumn("_pos", F.transform(targets, lambda t: F.array_position(F.col("_names"), t).cast("int")))
+            .drop("_names", "head"))
+
+
+def _assign(cells: DataFrame) -> DataFrame:
+    """Rows ``(path, line_no, cells, head_no, _has_header, _pos)`` to the ERP
+    schema: by header position, or by position in the row."""
+    data = cells.filter(~(F.col("_has_header") & (F.col("line_no") == F.col("head_no"))))
+    line_no = F.when(F.col("_has_header"), F.col("line_no") - F.col("head_no")).otherwise(
+        F.col("line_no") - F.col("head_no") + 1)
     out = []
     for i, name in enumerate(ERP_COLUMNS):
-        pos = F.array_position("_names", name.upper()).cast("int")
+        pos = F.col("_pos")[i]
         by_name = F.when(pos > 0, F.try_element_at("cells", pos))
         by_position = F.try_element_at("cells", F.lit(i + 1))
         value = F.when(F.col("_has_header"), by_name).otherwise(by_position)
@@ -259,14 +295,36 @@ def _name_columns(cells: DataFrame, markers: Sequence[str], header: bool | None,
     return data.select(*out, "path", line_no.cast("bigint").alias("line_no"))
 
 
-def _delimited_cells(lines: DataFrame, delimiter: str | None) -> DataFrame:
-    if delimiter is None:
-        per_file = lines.groupBy("path").agg(F.min_by("value", "line_no").alias("_first"))
-        lines = lines.join(per_file.select("path", _delimiter_of(F.col("_first")).alias("_sep")), "path")
-        sep = F.col("_sep")
-    else:
-        sep = F.lit(delimiter)
-    return lines.select("path", "line_no", _csv_cells(F.col("value"), sep).alias("cells"))
+def _with_sep(files: DataFrame, delimiter: str | None) -> DataFrame:
+    sep = _delimiter_of(F.col("first")) if delimiter is None else F.lit(delimiter)
+    out = files.withColumn("_sep", sep)
+    return out.withColumn("head", _as_array_of(_csv_struct(F.col("first"), F.col("_sep"))))
+
+
+def _as_array_of(struct: Column) -> Column:
+    return F.array(*[struct[f"_c{i}"] for i in range(MAX_FIELDS)])
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """Lines with ``_sep`` and the file layout columns to cells, parsing each
+    line once."""
+    parsed = lines.withColumn("_row", _csv_struct(F.col("value"), F.col("_sep")))
+    return parsed.select("path", "line_no", _as_array("_row").alias("cells"),
+                         F.lit(1).cast("bigint").alias("head_no"), "_has_header", "_pos")
+
+
+def _read_text(spark: SparkSession, paths, delimiter: str | None, header: bool | None,
+               mapping: Mapping[str, str] | None) -> DataFrame:
+    base, blocks = _text_parts(spark, paths)
+    blocks = _file_layout(_with_sep(blocks, delimiter), HEADER_MARKERS, header, mapping).drop("first")
+    return _assign(_parse_lines(_numbered(base, blocks)))
+
+
+def _read_binary_text(spark: SparkSession, paths, glob: str | None, header: bool | None) -> DataFrame:
+    lines = binary_lines(spark, paths, glob)
+    files = lines.groupBy("path").agg(F.first("first").alias("first"))
+    layout = _file_layout(_with_sep(files, None), HEADER_MARKERS, header, None).drop("first")
+    return _assign(_parse_lines(lines.drop("first").join(layout, "path")))
 
 
 def check_mapping(mapping: Mapping[str, str], required: Sequence[str] = REQUIRED_COLUMNS) -> None:
@@ -281,15 +339,13 @@ def check_mapping(mapping: Mapping[str, str], required: Sequence[str] = REQUIRED
 
 def read_erp_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Headerless ``;``-separated 32-field ERP exports."""
-    cells = _delimited_cells(text_lines(spark, paths), ";")
-    return _name_columns(cells, HEADER_MARKERS, header=False, mapping=None)
+    return _read_text(spark, paths, ";", header=False, mapping=None)
 
 
 def read_header_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Exports with a header line, whatever the delimiter (sniffed per file
     from the header), case or padding of the names."""
-    cells = _delimited_cells(text_lines(spark, paths), None)
-    return _name_columns(cells, HEADER_MARKERS, header=True, mapping=None)
+    return _read_text(spark, paths, None, header=True, mapping=None)
 
 
 def read_delimited_mapped(spark: SparkSession, paths: str | Sequence[str], mapping: Mapping[str, str],
@@ -298,20 +354,21 @@ def read_delimited_mapped(spark: SparkSession, paths: str | Sequence[str], mappi
     (file name to ERP name). Fails up front, naming them, when required
     columns have no source."""
     check_mapping(mapping)
-    cells = _delimited_cells(text_lines(spark, paths), delimiter)
-    return _name_columns(cells, HEADER_MARKERS, header=True, mapping=mapping)
+    return _read_text(spark, paths, delimiter, header=True, mapping=mapping)
 
 
 def read_gzip_csv(spark: SparkSession, paths: str | Sequence[str], glob: str | None = None) -> DataFrame:
     """Gzip-compressed exports in any CSV layout, with a ``.gz``/``.GZ``
     suffix or none: compression is recognised by magic bytes. Each file's
     layout (header or positional) and delimiter come from its first line."""
-    cells = _delimited_cells(binary_lines(spark, paths, glob), None)
-    return _name_columns(cells, HEADER_MARKERS, header=None, mapping=None)
+    return _read_binary_text(spark, paths, glob, header=None)
 
 
 def read_excel(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """First sheets of ``.xlsx`` exports. A first row holding a known name is
     a header; otherwise cells are named by position, and cells beyond the
     32nd (``extra_0``, ...) are dropped."""
-    return _name_columns(excel_cells(spark, paths), EXCEL_HEADER_MARKERS, header=None, mapping=None)
+    cells = excel_cells(spark, paths)
+    files = cells.groupBy("path").agg(F.first("head").alias("head"))
+    layout = _file_layout(files, EXCEL_HEADER_MARKERS, None, None)
+    return _assign(cells.drop("head").join(layout, "path"))
