@@ -111,3 +111,17 @@ def test_excel_with_and_without_header(spark, tmp_path):
     _check(by_file["11.xlsx"])
     assert all(r.d_orden is None and r.d_impuesto is None for r in by_file["12.xlsx"].values())
     assert sorted(r.line_no for r in by_file["12.xlsx"].values()) == [1, 2, 3]
+
+
+def test_mixed_landing_folder(spark, tmp_path):
+    semi = "".join(";".join(r).replace(",", " ") + "\n" for r in ROWS)
+    (tmp_path / "20.csv").write_text(semi, encoding="utf-8")
+    head = ",".join(c.upper() for c in ERP_COLUMNS)
+    (tmp_path / "21.csv").write_text(head + "\n" + semi.replace(";", ","), encoding="utf-8")
+    (tmp_path / "22.csv.gz").write_bytes(gzip.compress(semi.encode("utf-8")))
+    (tmp_path / "23").write_bytes(gzip.compress(semi.encode("utf-8")))
+    (tmp_path / "24.xlsx").write_bytes(_xlsx(ROWS))
+    df = readers.read_exports(spark, str(tmp_path))
+    counts = {os.path.basename(r.path): r["count"] for r in df.groupBy("path").count().collect()}
+    assert counts == {"20.csv": 3, "21.csv": 3, "22.csv.gz": 3, "23": 3, "24.xlsx": 3}
+    assert df.filter("d_valor is null").count() == 0

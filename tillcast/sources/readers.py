@@ -372,3 +372,45 @@ def read_excel(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     files = cells.groupBy("path").agg(F.first("head").alias("head"))
     layout = _file_layout(files, EXCEL_HEADER_MARKERS, None, None)
     return _assign(cells.drop("head").join(layout, "path"))
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate reads of different layouts by column name, keeping
+    duplicates; a column missing from one input is null there."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+#: Suffixes of plain-text exports; anything else without a known suffix is
+#: read as bytes so that gzip is recognised by its magic bytes.
+TEXT_GLOB = "*.{csv,CSV,txt,TXT,tsv,TSV}"
+GZIP_GLOB = "*.{gz,GZ,Gz,gZ}"
+EXCEL_GLOB = "*.[xX][lL][sS][xX]"
+
+
+def read_exports(spark: SparkSession, folder: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Every export in ``folder`` (recursively), whatever its format, in the
+    one ERP schema: text files with their own delimiter and header (or
+    positional columns), gzip files with any suffix, and workbooks. Files
+    without a known suffix are sniffed by their magic bytes."""
+    if mapping:
+        check_mapping(mapping)
+    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", TEXT_GLOB)
+            .format("text").load(folder).inputFiles())
+    parts = []
+    if text:
+        parts.append(_read_text(spark, list(text), None, header=None, mapping=mapping))
+    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
+    lowered = [(p, p.lower()) for p in names]
+    gz_or_unknown = [p for p, low in lowered
+                     if low.endswith(".gz") or not any(low.endswith(s) for s in (".csv", ".txt", ".tsv", ".xlsx", ".xls"))]
+    if gz_or_unknown:
+        parts.append(_read_binary_text(spark, gz_or_unknown, None, header=None))
+    workbooks = [p for p, low in lowered if low.endswith(".xlsx")]
+    if workbooks:
+        parts.append(read_excel(spark, workbooks))
+    if not parts:
+        raise FileNotFoundError(f"no export files under {folder}")
+    return union_batches(*parts)
