@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import gzip
 import io
-import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -39,6 +38,8 @@ MAX_FIELDS = 48
 LINES_SCHEMA = "path string, line_no long, value string, first string"
 CELLS_SCHEMA = "path string, line_no long, cells array<string>, head array<string>, head_no long"
 OUTPUT_COLUMNS = (*ERP_COLUMNS, "path", "line_no")
+#: Workbooks, whatever the case of their suffix.
+EXCEL_GLOB = "*.[xX][lL][sS][xX]"
 
 
 class MissingColumns(ValueError):
@@ -129,6 +130,35 @@ def _lines_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield frame
 
 
+def _first_line(data: bytes) -> str:
+    """The first line of a file, inflating only as much gzip as it takes."""
+    if data[:2] == b"\x1f\x8b":
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        out = b""
+        for i in range(0, len(data), 1 << 14):
+            try:
+                out += inflater.decompress(data[i:i + (1 << 14)])
+            except zlib.error:
+                break
+            if b"\n" in out or inflater.eof:
+                break
+        data = out
+    line = data.split(b"\n", 1)[0].decode("utf-8", errors="replace")
+    return line[:-1] if line.endswith("\r") else line
+
+
+def _heads_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"path": batch["path"], "first": [_first_line(bytes(c)) for c in batch["content"]]})
+
+
+def _binary_files(spark: SparkSession, paths: str | Sequence[str], glob: str | None) -> DataFrame:
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(paths).select("path", "content")
+
+
 def binary_lines(spark: SparkSession, paths: str | Sequence[str], glob: str | None = None) -> DataFrame:
     """Numbered lines of whole files read as bytes: gzip (recognised by its
     magic bytes, whatever the suffix) is inflated, anything else is decoded as
@@ -145,19 +175,26 @@ def binary_lines(spark: SparkSession, paths: str | Sequence[str], glob: str | No
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_REF = re.compile(r"([A-Z]+)")
+
+
+_LETTER_INDEX: dict[str, int] = {}
 
 
 def _column_index(ref: str | None, fallback: int) -> int:
+    """Zero-based column of a cell reference such as ``AB12``."""
     if not ref:
         return fallback
-    letters = _REF.match(ref)
-    if not letters:
-        return fallback
-    idx = 0
-    for ch in letters.group(1):
-        idx = idx * 26 + (ord(ch) - 64)
-    return idx - 1
+    letters = ref.rstrip("0123456789")
+    idx = _LETTER_INDEX.get(letters)
+    if idx is None:
+        if not letters.isalpha():
+            return fallback
+        idx = 0
+        for ch in letters.upper():
+            idx = idx * 26 + (ord(ch) - 64)
+        idx -= 1
+        _LETTER_INDEX[letters] = idx
+    return idx
 
 
 def _first_sheet_name(zf: zipfile.ZipFile) -> str:
@@ -180,29 +217,40 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
 
 
+_M = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_ROW, _CELL, _VALUE, _TEXT = _M + "row", _M + "c", _M + "v", _M + "t"
+
+
+def _cell_text(c, strings: list[str]) -> str | None:
+    kind = c.get("t")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in c.iter(_TEXT))
+    v = c.find(_VALUE)
+    value = v.text if v is not None else None
+    if kind == "s" and value is not None:
+        return strings[int(value)]
+    return value
+
+
+def _row_cells(row, strings: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for j, c in enumerate(row):
+        if c.tag != _CELL:
+            continue
+        value = _cell_text(c, strings)
+        cells[_column_index(c.get("r"), j)] = value if value != "" else None
+    width = max(cells) + 1 if cells else 0
+    return [cells.get(i) for i in range(width)]
+
+
 def xlsx_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
     """Rows ``(row number, cell texts)`` of the first sheet of an ``.xlsx``
     file; empty cells are None. Shared, inline and plain values are read."""
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         strings = _shared_strings(zf)
         sheet = ElementTree.fromstring(zf.read(_first_sheet_name(zf)))
-    rows = []
-    for pos, row in enumerate(sheet.iter(f"{{{_NS['m']}}}row"), start=1):
-        number = int(row.get("r") or pos)
-        cells: dict[int, str | None] = {}
-        for j, c in enumerate(row.findall("m:c", _NS)):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                value = v.text if v is not None else None
-                if kind == "s" and value is not None:
-                    value = strings[int(value)]
-            cells[_column_index(c.get("r"), j)] = value if value != "" else None
-        width = max(cells) + 1 if cells else 0
-        rows.append((number, [cells.get(i) for i in range(width)]))
-    return rows
+    return [(int(row.get("r") or pos), _row_cells(row, strings))
+            for pos, row in enumerate(sheet.iter(_ROW), start=1)]
 
 
 def _cells_of_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -218,11 +266,35 @@ def _cells_of_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
                                     "head_no": [rows[0][0]] * len(rows)})
 
 
+def xlsx_first_row(data: bytes) -> tuple[int, list[str | None]]:
+    """The first row of the first sheet, parsing no further than that row."""
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        strings = _shared_strings(zf)
+        with zf.open(_first_sheet_name(zf)) as fh:
+            for _, elem in ElementTree.iterparse(fh, events=("end",)):
+                if elem.tag == _ROW:
+                    return int(elem.get("r") or 1), _row_cells(elem, strings)
+    return 1, []
+
+
+def _heads_of_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        heads, numbers, paths = [], [], []
+        for path, content in zip(batch["path"], batch["content"]):
+            try:
+                number, head = xlsx_first_row(bytes(content))
+            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
+                continue
+            paths.append(path)
+            numbers.append(number)
+            heads.append(head)
+        if paths:
+            yield pd.DataFrame({"path": paths, "head": heads, "head_no": numbers})
+
+
 def excel_cells(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Cells ``(path, line_no, cells)`` of the first sheet of every workbook."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-             .load(paths).select("path", "content"))
-    return files.mapInPandas(_cells_of_workbooks, CELLS_SCHEMA)
+    return _binary_files(spark, paths, EXCEL_GLOB).mapInPandas(_cells_of_workbooks, CELLS_SCHEMA)
 
 
 # Naming columns ------------------------------------------------------------
@@ -321,8 +393,10 @@ def _read_text(spark: SparkSession, paths, delimiter: str | None, header: bool |
 
 
 def _read_binary_text(spark: SparkSession, paths, glob: str | None, header: bool | None) -> DataFrame:
+    """Whole-file reads; each file's layout comes from a separate light read
+    of its first line (one row per file), so the full parse runs once."""
     lines = binary_lines(spark, paths, glob)
-    files = lines.groupBy("path").agg(F.first("first").alias("first"))
+    files = _binary_files(spark, paths, glob).mapInPandas(_heads_of_files, "path string, first string")
     layout = _file_layout(_with_sep(files, None), HEADER_MARKERS, header, None).drop("first")
     return _assign(_parse_lines(lines.drop("first").join(layout, "path")))
 
@@ -368,10 +442,11 @@ def read_excel(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """First sheets of ``.xlsx`` exports. A first row holding a known name is
     a header; otherwise cells are named by position, and cells beyond the
     32nd (``extra_0``, ...) are dropped."""
-    cells = excel_cells(spark, paths)
-    files = cells.groupBy("path").agg(F.first("head").alias("head"))
-    layout = _file_layout(files, EXCEL_HEADER_MARKERS, None, None)
-    return _assign(cells.drop("head").join(layout, "path"))
+    cells = excel_cells(spark, paths).drop("head", "head_no")
+    heads = _binary_files(spark, paths, EXCEL_GLOB).mapInPandas(
+        _heads_of_workbooks, "path string, head array<string>, head_no long")
+    layout = _file_layout(heads, EXCEL_HEADER_MARKERS, None, None)
+    return _assign(cells.join(layout, "path"))
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:
@@ -386,8 +461,6 @@ def union_batches(*frames: DataFrame) -> DataFrame:
 #: Suffixes of plain-text exports; anything else without a known suffix is
 #: read as bytes so that gzip is recognised by its magic bytes.
 TEXT_GLOB = "*.{csv,CSV,txt,TXT,tsv,TSV}"
-GZIP_GLOB = "*.{gz,GZ,Gz,gZ}"
-EXCEL_GLOB = "*.[xX][lL][sS][xX]"
 
 
 def read_exports(spark: SparkSession, folder: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
