@@ -22,19 +22,51 @@ def _rank_window(keys: Keys, value: str, name: str):
     return Window.partitionBy(*keys).orderBy(F.col(value).desc(), F.col(name).asc())
 
 
+#: Value buckets per key for distributed ranking; a key with a huge
+#: catalogue is ranked in this many parallel pieces.
+RANK_BUCKETS = 64
+
+
+def ranked_with_offsets(totals: DataFrame, keys: Keys = ("company",), name: str = "item",
+                        value: str = "sales", buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Every row with its rank from 1 (descending ``value``, then ascending
+    ``name``), the cumulative ``value`` of its rank and all better ones
+    (``cum_sales``), the key's total (``total_sales``) and row count (``n``).
+
+    A key is not ranked in one task: its rows are cut into ``buckets`` value
+    ranges at approximate quantiles (one small sketch per key), each range is
+    ranked and summed in parallel, and a small table of range sizes gives
+    each range's offset. Equal values always share a range, so the ranking
+    and the sums are exact."""
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = totals.groupBy(*keys).agg(F.percentile_approx(v, cuts, 10000).alias("_bounds"))
+    bucket = F.size(F.filter("_bounds", lambda x: x > v))
+    placed = totals.join(bounds, keys).withColumn("_b", bucket).drop("_bounds")
+    w = Window.partitionBy(*keys, "_b").orderBy(F.col(value).desc(), F.col(name).asc())
+    within = (placed.withColumn("_r", F.row_number().over(w))
+              .withColumn("_cum", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (placed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_cnt"), F.sum(value).alias("_sum"))
+             .withColumn("_off_n", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+             .withColumn("_off_s", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+             .withColumn("total_sales", F.sum("_sum").over(Window.partitionBy(*keys)))
+             .withColumn("n", F.sum("_cnt").over(Window.partitionBy(*keys))))
+    return (
+        within.join(sizes.select(*keys, "_b", "_off_n", "_off_s", "total_sales", "n"), [*keys, "_b"])
+        .withColumn("rank", (F.col("_off_n") + F.col("_r")).cast("int"))
+        .withColumn("cum_sales", F.col("_off_s") + F.col("_cum"))
+        .drop("_b", "_r", "_cum", "_off_n", "_off_s")
+    )
+
+
 def pareto_curve(totals: DataFrame, keys: Keys = ("company",), name: str = "item",
                  value: str = "sales") -> DataFrame:
     """Items ranked from 1 by descending total, with the cumulative percent of
     the key's total held by this rank and all better ones."""
-    w = _rank_window(keys, value, name)
-    cum = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum(value).over(Window.partitionBy(*keys))
-    return (
-        totals.withColumn("rank", F.row_number().over(w).cast("int"))
-        .withColumn("cum_sales", cum)
-        .withColumn("total_sales", total)
-        .withColumn("cum_pct", F.col("cum_sales").cast("double") * 100.0 / F.col("total_sales").cast("double"))
-    )
+    return ranked_with_offsets(totals, keys, name, value).withColumn(
+        "cum_pct", F.col("cum_sales").cast("double") * 100.0 / F.col("total_sales").cast("double"))
 
 
 def pareto_summary(curve: DataFrame, keys: Keys = ("company",), name: str = "item",
@@ -81,35 +113,29 @@ def top_with_share(totals: DataFrame, k: int = 10, keys: Keys = ("company",), na
 
 
 def low_rotation(totals: DataFrame, keys: Keys = ("company",), q: float = 0.1,
-                 value: str = "sales") -> DataFrame:
+                 value: str = "sales", name: str = "item") -> DataFrame:
     """Exact ``q`` quantile of the totals per key, interpolated linearly between
     the neighbours of position ``q * (N - 1)`` in ascending order, and the
     number of totals at or below it.
 
-    Uses a sort-based window rather than an in-memory percentile buffer, so a
-    key with a huge catalogue spills instead of failing.
-    """
-    v = F.col(value).cast("double")
-    part = Window.partitionBy(*keys)
-    asc = part.orderBy(v)
-    ranked = (
-        totals.withColumn("_v", v)
-        .withColumn("_r", F.row_number().over(asc) - 1)
-        .withColumn("_n", F.count(F.lit(1)).over(part))
-        .withColumn("_pos", F.lit(q) * (F.col("_n") - 1))
-        .withColumn("_lo", F.floor("_pos"))
-        .withColumn("_hi", F.ceil("_pos"))
-    )
-    v_lo = F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).over(part)
-    v_hi = F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_v"))).over(part)
-    with_threshold = ranked.withColumn(
-        "threshold", v_lo + (v_hi - v_lo) * (F.col("_pos") - F.col("_lo"))
-    )
-    return with_threshold.groupBy(*keys).agg(
-        F.first("threshold").alias("threshold"),
-        F.count_if(F.col("_v") <= F.col("threshold")).cast("int").alias("n_low"),
-        F.count(F.lit(1)).cast("int").alias("n_items"),
+    The positions come from the distributed ranking (descending rank
+    ``N - position``), so no key's totals are gathered in one task."""
+    ranked = ranked_with_offsets(totals, keys, name, value)
+    pos = F.lit(q) * (F.col("n") - 1)
+    lo, hi = F.floor(pos), F.ceil(pos)
+    vd = F.col(value).cast("double")
+    picks = ranked.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        F.max(F.when(F.col("rank") == F.col("n") - lo, vd)).alias("_v_lo"),
+        F.max(F.when(F.col("rank") == F.col("n") - hi, vd)).alias("_v_hi"),
     )
+    frac = F.lit(q) * (F.col("n") - 1) - F.floor(F.lit(q) * (F.col("n") - 1))
+    thresholds = picks.select(*keys, (F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * frac).alias("threshold"),
+                              F.col("n").cast("int").alias("n_items"))
+    counted = (totals.join(thresholds, list(keys))
+               .groupBy(*keys, "threshold", "n_items")
+               .agg(F.count_if(vd <= F.col("threshold")).cast("int").alias("n_low")))
+    return counted.select(*keys, "threshold", "n_low", "n_items")
 
 
 def approx_low_rotation(totals: DataFrame, keys: Keys = ("company",), q: float = 0.1,
