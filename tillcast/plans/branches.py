@@ -69,6 +69,13 @@ def monthly_refresh(spark: SparkSession, data_dir: str, store_path: str | None =
     return refresh.refresh_store(spark, path, raw_lines(spark, data_dir), load(spark, data_dir, "landed_files"))
 
 
+def export_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch-months that a later export restated: the export in force, the
+    one it replaced, and both versions' clean sales and lines."""
+    versions = refresh.export_versions(raw_lines(spark, data_dir), load(spark, data_dir, "landed_files"))
+    return refresh.restatements(versions)
+
+
 def monthly_update_forecast(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """After a monthly update, each branch's seasonal-naive forecast for the
     month after its last one, from the refreshed monthly sales."""
@@ -128,7 +135,8 @@ FROM bt GROUP BY company, branch, family, n
 _REFRESH_SQL = "WITH " + CLEAN_LINES_SQL + """
 , ver AS (
   SELECT company, branch, CAST(date_trunc('month', business_date) AS DATE) AS ds, export_id,
-         SUM(amount) FILTER (WHERE reason = 'kept') AS sales, COUNT(*) FILTER (WHERE reason = 'kept') AS lines
+         COALESCE(SUM(amount) FILTER (WHERE reason = 'kept'), 0) AS sales,
+         COUNT(*) FILTER (WHERE reason = 'kept') AS lines
   FROM classified WHERE business_date IS NOT NULL GROUP BY ALL),
 ranked AS (
   SELECT v.*, row_number() OVER (PARTITION BY company, branch, ds
@@ -139,6 +147,14 @@ refreshed AS (SELECT company, branch, ds, sales, lines FROM ranked WHERE r = 1 A
 
 MONTHLY_REFRESH_SQL = _REFRESH_SQL + "SELECT * FROM refreshed"
 
+EXPORT_RESTATEMENTS_SQL = _REFRESH_SQL + """
+, counted AS (SELECT *, COUNT(*) OVER (PARTITION BY company, branch, ds) AS exports FROM ranked)
+SELECT a.company, a.branch, a.ds, CAST(a.exports AS INTEGER) AS exports, a.export_id,
+       b.export_id AS replaced_export_id, a.sales, b.sales AS replaced_sales, a.lines, b.lines AS replaced_lines
+FROM counted a JOIN counted b ON a.company = b.company AND a.branch = b.branch AND a.ds = b.ds
+WHERE a.r = 1 AND b.r = 2
+"""
+
 MONTHLY_UPDATE_FORECAST_SQL = _REFRESH_SQL + """
 , p AS (SELECT *, row_number() OVER (PARTITION BY company, branch ORDER BY ds, sales) - 1 AS t,
                COUNT(*) OVER (PARTITION BY company, branch) AS n FROM refreshed)
@@ -158,5 +174,6 @@ REFERENCE_SQL = {
     "target_attainment_history": TARGET_ATTAINMENT_HISTORY_SQL,
     "family_forecast_accuracy": FAMILY_FORECAST_ACCURACY_SQL,
     "monthly_refresh": MONTHLY_REFRESH_SQL,
+    "export_restatements": EXPORT_RESTATEMENTS_SQL,
     "monthly_update_forecast": MONTHLY_UPDATE_FORECAST_SQL,
 }
