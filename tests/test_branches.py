@@ -39,3 +39,19 @@ def test_refresh_in_any_order_equals_full_recompute(spark, sf0001):
     assert spark_rows(out) == full
     again = refresh.refresh_store(spark, store, raw.filter(F.col("export_id").isin(ids[:third])), landed)
     assert spark_rows(again) == full
+
+
+def test_keyed_run_equals_separate_runs(spark, sf001):
+    from tillcast.operators import baseline as bl, evaluate, rollups, series as sr
+    from tillcast.plans.sales import clean_lines
+    lines = clean_lines(spark, sf001)
+    keys = ("company", "branch")
+
+    def scores(df, k):
+        split = sr.holdout_split(sr.prepare_series(rollups.monthly_sales(df, k), k))
+        return evaluate.model_comparison(bl.seasonal_naive_backtest(bl.seasonal_naive_frame(split, k), k), k)
+
+    together = {(r.company, r.branch): (r.mae, r.rmse, r.mape) for r in scores(lines, keys).collect()}
+    for (company, branch) in together:
+        alone = scores(lines.filter((F.col("company") == company) & (F.col("branch") == branch)), keys).first()
+        assert together[(company, branch)] == pytest.approx((alone.mae, alone.rmse, alone.mape))
