@@ -7,7 +7,6 @@ and filter, and each job's aggregation is partial before its one shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.operators import clean, rankings, rollups
 from tillcast.operators.insights import concentration_rule as _concentration_rule
