@@ -39,3 +39,11 @@ def test_final_forecast_routes_each_series_to_one_model(spark, sf0001):
     per = out.groupBy("series_id").agg(F.countDistinct("model").alias("m"), F.count(F.lit(1)).alias("n"))
     assert per.filter("m != 1 or n != 12").count() == 0
     assert out.filter(F.col("yhat_lower") < 0).count() == 0
+
+
+def test_branch_run_forecasts_each_eligible_branch(spark, sf001):
+    from tillcast.plans import branches
+    out = branches.branch_forecast_run_all_models(spark, sf001, trees=5)
+    per = out.groupBy("company", "branch").agg(F.countDistinct("model").alias("m"), F.count(F.lit(1)).alias("n"))
+    assert per.count() >= 1
+    assert per.filter("m != 1 or n != 12").count() == 0

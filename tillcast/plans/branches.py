@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import baseline, evaluate, refresh, rollups, series, targets
+from tillcast.operators import baseline, evaluate, forecasting, refresh, rollups, series, targets
+from tillcast.operators.models import boosted
 from tillcast.operators.insights import attainment
 from tillcast.plans.sales import CLEAN_LINES_SQL, clean_lines, raw_lines
 from tillcast.session import scratch_path
@@ -69,6 +70,19 @@ def monthly_refresh(spark: SparkSession, data_dir: str, store_path: str | None =
     return refresh.refresh_store(spark, path, raw_lines(spark, data_dir), load(spark, data_dir, "landed_files"))
 
 
+def branch_forecast_run_all_models(spark: SparkSession, data_dir: str, horizon: int = 12,
+                                   trees: int = boosted.TREES) -> DataFrame:
+    """Backtest the five model families on every branch's monthly clean
+    sales with at least six months, select by parsimony and forecast
+    ``horizon`` months with the winner's residual band."""
+    split = series.holdout_split(_series(branch_monthly(spark, data_dir), BRANCH, "y"))
+    split = split.withColumn("y", F.col("y").cast("double"))
+    rows = forecasting.model_rows(split, BRANCH, load(spark, data_dir, "holiday_calendar"),
+                                  forecasting.ALL_MODELS, horizon, trees)
+    _, _, final = forecasting.select_and_forecast(rows.persist(), split, BRANCH)
+    return final
+
+
 def export_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch-months that a later export restated: the export in force, the
     one it replaced, and both versions' clean sales and lines."""
