@@ -53,6 +53,19 @@ def single_threaded_workers(spark: SparkSession) -> None:
         env.setdefault(key, value)
 
 
+def python_workers(spark: SparkSession) -> None:
+    """Prepare Python workers started for later UDFs: one numerical thread
+    each, and this library's folder on their ``PYTHONPATH`` so that functions
+    shipped by reference import on machines where the folder exists (on a
+    cluster the package is installed on the executors instead)."""
+    single_threaded_workers(spark)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

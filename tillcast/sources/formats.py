@@ -108,6 +108,9 @@ def csv_layout(head: str | Column = "head") -> dict[str, Column]:
 def detect_csv_layout(listing: DataFrame) -> DataFrame:
     """One row per text file of the listing (spreadsheets excluded) with its
     delimiter, field count and layout."""
+    from tillcast.session import python_workers
+
+    python_workers(listing.sparkSession)
     cols = csv_layout("head")
     return listing.filter(~is_spreadsheet("path")).select(
         "file_id", cols["delimiter"].alias("delimiter"), cols["n_fields"].alias("n_fields"),

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tillcast.sources.erp import ERP_COLUMNS, EXCEL_HEADER_MARKERS, HEADER_MARKERS, REQUIRED_COLUMNS
 from tillcast.sources.formats import DELIMITERS
+from tillcast.session import python_workers
 
 #: Most cells a line may have; extra cells are ignored.
 MAX_FIELDS = 48
@@ -153,6 +154,7 @@ def _heads_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _binary_files(spark: SparkSession, paths: str | Sequence[str], glob: str | None) -> DataFrame:
+    python_workers(spark)
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -163,11 +165,7 @@ def binary_lines(spark: SparkSession, paths: str | Sequence[str], glob: str | No
     """Numbered lines of whole files read as bytes: gzip (recognised by its
     magic bytes, whatever the suffix) is inflated, anything else is decoded as
     UTF-8 text. One file is one unit of work."""
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(paths).select("path", "content")
-    return files.mapInPandas(_lines_of_files, LINES_SCHEMA)
+    return _binary_files(spark, paths, glob).mapInPandas(_lines_of_files, LINES_SCHEMA)
 
 
 # Spreadsheets --------------------------------------------------------------
