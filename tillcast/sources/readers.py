@@ -36,6 +36,14 @@ from tillcast.session import python_workers
 
 #: Most cells a line may have; extra cells are ignored.
 MAX_FIELDS = 48
+#: Columns the CSV parser makes room for. Its default (20,480) reserves large
+#: buffers in every parser instance; a line with more columns than this is
+#: malformed for an ERP export.
+MAX_PARSED_COLUMNS = 512
+#: Characters the CSV parser reads at a time. A line is parsed on its own,
+#: and the default buffer (a million characters) would be allocated anew for
+#: every line; longer lines still parse, in several reads.
+INPUT_BUFFER_CHARS = 8192
 LINES_SCHEMA = "path string, line_no long, value string, first string"
 CELLS_SCHEMA = "path string, line_no long, cells array<string>, head array<string>, head_no long"
 OUTPUT_COLUMNS = (*ERP_COLUMNS, "path", "line_no")
@@ -304,7 +312,9 @@ def _csv_struct(value: Column, delimiter: Column) -> Column:
     schema = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
 
     def parse(sep: str) -> Column:
-        return F.from_csv(value, schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+        return F.from_csv(value, schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+                                          "maxColumns": str(MAX_PARSED_COLUMNS),
+                                          "inputBufferSize": str(INPUT_BUFFER_CHARS)})
 
     return F.when(delimiter == ";", parse(";")).when(delimiter == ",", parse(",")).otherwise(parse("\t"))
 
