@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import html, licenses, mixing, quality, tokens, urls, windows
+from tillcast.llm import embeddings, html, jaccard, licenses, mixing, passages, quality, tokens, urls, windows
 from tillcast.sources.tables import load
 
 #: The vocabulary that texts are encoded with, in the folder TOKENIZER_DIR.
@@ -62,6 +62,26 @@ def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.window_digest(windows.remove_repeated_windows(documents))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, and its number of links."""
+    found = jaccard.near_duplicates(load(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("component").alias("class_id"), "n_links",
+                        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every embedding, and its number of links."""
+    found = embeddings.near_duplicate_vectors(load(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    documents = load(spark, data_dir, "documents").select("doc_id", "text")
+    return passages.passage_digest(passages.remove_repeated_passages(documents))
+
+
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = load(spark, data_dir, "pages").select("page_id", "url", "html")

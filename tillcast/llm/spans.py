@@ -23,12 +23,12 @@ def bucket_count(texts: DataFrame, text: str, bytes_each: int) -> int:
     return max(8, 1 << math.ceil(math.log2(total / bytes_each + 1)))
 
 
-def join_spans(texts: DataFrame, key: str, spans: DataFrame) -> DataFrame:
+def join_spans(texts: DataFrame, key: str, spans: DataFrame, how: str = "left") -> DataFrame:
     """Attach each text's spans, rows of (id, start, stop), as the array
-    ``_spans``; null where there are none."""
+    ``_spans``; texts without any get null, or go in an inner join."""
     found = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
     return (texts.withColumn("_id", key_column(key))
-            .join(found.withColumnRenamed("id", "_id"), "_id", "left").drop("_id"))
+            .join(found.withColumnRenamed("id", "_id"), "_id", how).drop("_id"))
 
 
 def flat_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,3 +56,51 @@ def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of runs, given where a new one begins."""
     first = np.flatnonzero(breaks)
     return first, np.diff(np.append(first, len(breaks)))
+
+
+#: Rows that carry runs of hashed places to the bucket that judges them.
+PACKED = "bucket int, known boolean, ids binary, starts binary, lengths binary, hashes binary"
+SPANS = "id bigint, start bigint, stop bigint"
+
+#: Bytes kept of each hash; the bucket adds to what tells two apart.
+HASH_BYTES = 7
+
+
+def pack(bucket: np.ndarray, known: np.ndarray, doc: np.ndarray, start: np.ndarray, length: np.ndarray,
+         first: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
+    """One row a bucket from runs of places. Each run has its document, first
+    place, length and the index of its first hash in ``code``. Known runs need
+    no judgement and travel without hashes."""
+    group = bucket * 2 + known
+    order = np.argsort(group, kind="stable")
+    doc, start, length, first, group = (x[order] for x in (doc, start, length, first, group))
+    each, out = code.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES], []
+    heads, counts = runs(np.append(True, group[1:] != group[:-1])[:len(group)])
+    for a, n in zip(heads.tolist(), counts.tolist()):
+        part, many = slice(a, a + n), length[a:a + n]
+        places = np.repeat(first[part] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        out.append((int(group[a] >> 1), bool(group[a] & 1), narrow(doc[part]), narrow(start[part]), narrow(many),
+                    b"" if group[a] & 1 else each[places].tobytes()))
+    kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 4)
+    columns = zip(*out) if out else [[]] * 6
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                      names=["bucket", "known", "ids", "starts", "lengths", "hashes"])
+
+
+def unpack(group: pa.Table) -> tuple[tuple, tuple]:
+    """Known runs of a bucket as (documents, starts, lengths), and the others
+    with the hashes of all their places in order."""
+    parts: tuple[list, list] = ([[np.zeros(0, np.int64)] * 3], [[np.zeros(0, np.int64)] * 3])
+    hashes = []
+    for known, ids, starts, lengths, code in zip(*(group.column(i).to_pylist() for i in range(1, 6))):
+        parts[known].append([widen(ids), widen(starts), widen(lengths)])
+        hashes.append(np.frombuffer(code, np.uint8))
+    asked, sure = (tuple(np.concatenate(c) for c in zip(*part)) for part in parts)
+    code = np.zeros((int(asked[2].sum()), 8), np.uint8)
+    code[:, :HASH_BYTES] = np.concatenate(hashes).reshape(-1, HASH_BYTES) if hashes else 0
+    return sure, (*asked, code.view(np.uint64).ravel())
+
+
+def span_table(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
+    merged = [np.concatenate(c).astype(np.int64) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 3
+    return pa.table(merged, names=["id", "start", "stop"])

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.spans import bucket_count, flat_spans, join_spans, key_column, narrow, runs, widen
+from tillcast.llm.spans import (PACKED, SPANS, bucket_count, flat_spans, join_spans, key_column, pack, runs, span_table,
+                                unpack)
 from tillcast.llm.texts import Piece, Rolling, count_by, covered, mix, pieces, with_text_columns
 from tillcast.session import python_workers
 
@@ -24,12 +25,6 @@ WINDOW = 13
 #: Text that feeds one bucket, in bytes.
 BUCKET_BYTES = 4 << 20
 
-#: Bytes kept of each window's hash; the bucket adds to what tells windows apart.
-_HASH_BYTES = 7
-
-_PACKED = "bucket int, ids binary, starts binary, lengths binary, hashes binary, known boolean"
-_SPANS = "id bigint, start bigint, stop bigint"
-
 
 def least_in_window(values: np.ndarray, length: int) -> np.ndarray:
     """The smallest value of each window of ``length`` values, by doubling."""
@@ -73,39 +68,17 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Itera
             known = doc > smallest
             begin, size = runs(np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
                                          | (bucket[1:] != bucket[:-1]) | (known[1:] != known[:-1])))
-            group = bucket[begin] * 2 + known[begin]
-            order = np.argsort(group, kind="stable")
-            begin, size, group = begin[order], size[order], group[order]
-            heads, counts = runs(np.append(True, group[1:] != group[:-1]))
-            each = code.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
-            out = []
-            for a, n in zip(heads.tolist(), counts.tolist()):
-                at, many, seen = begin[a:a + n], size[a:a + n], bool(group[a] & 1)
-                hashes = b"" if seen else each[np.repeat(at - np.cumsum(many) + many, many) + np.arange(many.sum())].tobytes()
-                out.append((int(group[a] >> 1), narrow(doc[at]), narrow(place[at]), narrow(many), hashes, seen))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, kind) for values, kind in zip(zip(*out), (pa.int32(), *[pa.binary()] * 4, pa.bool_()))],
-                names=["bucket", "ids", "starts", "lengths", "hashes", "known"])
+            yield pack(bucket[begin], known[begin], doc[begin], place[begin], size, begin, code)
 
 
 def _judge(group: pa.Table, length: int) -> pa.Table:
     """Spans of words whose windows start in a document with a smaller id."""
-    columns = [group.column(i).to_pylist() for i in range(1, 6)]
-    out, ids, starts, sizes, hashes = [], [], [], [], []
-    for doc, place, many, code, known in zip(*columns):
-        doc, place, many = widen(doc), widen(place), widen(many)
-        if known:
-            out.append((doc, place, place + many + length - 1))
-        else:
-            ids.append(doc), starts.append(place), sizes.append(many), hashes.append(np.frombuffer(code, np.uint8))
-    if ids:
-        doc, place, many = np.concatenate(ids), np.concatenate(starts), np.concatenate(sizes)
-        code = np.zeros((int(many.sum()), 8), np.uint8)
-        code[:, :_HASH_BYTES] = np.concatenate(hashes).reshape(-1, _HASH_BYTES)
-        code = code.view(np.uint64).ravel()
-        run = np.repeat(np.arange(len(many)), many)
-        place = place[run] + np.arange(len(run)) - np.repeat(np.cumsum(many) - many, many)
-        doc = doc[run]
+    (doc, place, many), (ids, starts, sizes, code) = unpack(group)
+    out = [(doc, place, place + many + length - 1)]
+    if len(code):
+        run = np.repeat(np.arange(len(sizes)), sizes)
+        place = starts[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        doc = ids[run]
         order = np.argsort(code, kind="stable")
         head, _ = runs(np.append(True, code[order][1:] != code[order][:-1]))
         smallest = np.empty(len(doc), np.int64)
@@ -114,8 +87,7 @@ def _judge(group: pa.Table, length: int) -> pa.Table:
         if len(at):
             begin, size = runs(np.append(True, (run[at][1:] != run[at][:-1]) | (np.diff(at) != 1)))
             out.append((doc[at[begin]], place[at[begin]], place[at[begin]] + size + length - 1))
-    merged = [np.concatenate(part) for part in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
-    return pa.table(merged, names=["id", "start", "stop"])
+    return span_table(out)
 
 
 def repeated_windows(texts: DataFrame, key: str = "doc_id", text: str = "text", length: int = WINDOW) -> DataFrame:
@@ -123,8 +95,8 @@ def repeated_windows(texts: DataFrame, key: str = "doc_id", text: str = "text",
     that also start in a document with a smaller id. Spans may overlap."""
     python_workers(texts.sparkSession)
     buckets = bucket_count(texts, text, BUCKET_BYTES)
-    packed = texts.select(key_column(key), text).mapInArrow(lambda batches: _pack(batches, length, buckets), _PACKED)
-    return packed.groupBy("bucket").applyInArrow(lambda group: _judge(group, length), _SPANS)
+    packed = texts.select(key_column(key), text).mapInArrow(lambda batches: _pack(batches, length, buckets), PACKED)
+    return packed.groupBy("bucket").applyInArrow(lambda group: _judge(group, length), SPANS)
 
 
 def remove_repeated_windows(texts: DataFrame, key: str = "doc_id", text: str = "text",
