@@ -31,7 +31,7 @@ LENGTH = 100
 ANCHOR, BLOCK = 32, 8
 
 #: Text that feeds one bucket of anchors, in bytes.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 _AREAS = ("bucket int, known boolean, ids binary, starts binary, lengths binary, leads binary, anchors binary, "
           "texts binary")
@@ -95,12 +95,13 @@ def _first_of_each(doc: np.ndarray, start: np.ndarray, code: np.ndarray) -> np.n
     return first
 
 
-def _pack_areas(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _pack_areas(batches: Iterator[pa.RecordBatch], text: str, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = np.asarray(batch.column(0))
-        for piece in pieces(batch.column(1)):
+        ids, texts, spans = (batch.column(batch.schema.get_field_index(c)) for c in ("_id", text, "_spans"))
+        ids = np.asarray(ids)
+        for piece in pieces(texts):
             found = Areas(piece, length)
-            row, anchor, _ = flat_spans(batch.column(2).slice(piece.first, len(piece)))
+            row, anchor, _ = flat_spans(spans.slice(piece.first, len(piece)))
             use = np.isin(found.at, piece.offsets[row] + anchor)
             start, count, code = found.start[use], found.count[use], found.code[use]
             lead, row = found.at[use] - start, found.row[use]
@@ -188,16 +189,15 @@ def _repeated_passages(group: pa.Table, length: int) -> pa.Table:
     return span_table([*out, (found[head], where[head], where[head] + size + length - 1)])
 
 
-def repeated_passages(texts: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_passages(keyed: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """Byte spans (id, start, stop) covered by strings of ``length`` bytes
-    that also start earlier: in a smaller id, or before in the same text."""
-    python_workers(texts.sparkSession)
-    buckets = bucket_count(texts, text, BUCKET_BYTES)
-    narrowed = texts.select(key_column(key).alias("_key"), text)
-    anchors = (narrowed.mapInArrow(lambda batches: _pack_anchors(batches, length, buckets), PACKED)
+    that also start earlier: in a smaller ``_id``, or before in the same text."""
+    python_workers(keyed.sparkSession)
+    buckets = bucket_count(keyed, text, BUCKET_BYTES)
+    anchors = (keyed.select("_id", text).mapInArrow(lambda batches: _pack_anchors(batches, length, buckets), PACKED)
                .groupBy("bucket").applyInArrow(_repeated_anchors, SPANS))
-    areas = (join_spans(narrowed, "_key", anchors, "inner")
-             .mapInArrow(lambda batches: _pack_areas(batches, length, buckets), _AREAS))
+    areas = join_spans(keyed, anchors, "inner").mapInArrow(
+        lambda batches: _pack_areas(batches, text, length, buckets), _AREAS)
     return areas.groupBy("bucket").applyInArrow(lambda group: _repeated_passages(group, length), SPANS)
 
 
@@ -225,7 +225,8 @@ def remove_repeated_passages(texts: DataFrame, key: str = "doc_id", text: str =
         return (np.diff(piece.offsets), removed, count_by(owner[heads], len(piece)),
                 [k.decode("utf-8", "ignore") for k in kept] if as_text else kept)
 
-    joined = join_spans(texts, key, repeated_passages(texts, key, text, length))
+    keyed = texts.withColumn("_id", key_column(key))
+    joined = join_spans(keyed, repeated_passages(keyed, text, length)).drop("_id")
     last = f"`{text}` string" if as_text else "kept binary"
     return with_text_columns(joined, text, cut, f"n_bytes bigint, n_removed bigint, n_spans bigint, {last}",
                              keep_text=False, beside="_spans")

@@ -23,12 +23,13 @@ def bucket_count(texts: DataFrame, text: str, bytes_each: int) -> int:
     return max(8, 1 << math.ceil(math.log2(total / bytes_each + 1)))
 
 
-def join_spans(texts: DataFrame, key: str, spans: DataFrame, how: str = "left") -> DataFrame:
+def join_spans(keyed: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
     """Attach each text's spans, rows of (id, start, stop), as the array
-    ``_spans``; texts without any get null, or go in an inner join."""
+    ``_spans``; texts without any get null, or go in an inner join. Texts
+    carry their :func:`key_column` as ``_id``. Joins of one table of texts
+    read one shuffle of it, as long as none drops a column before."""
     found = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    return (texts.withColumn("_id", key_column(key))
-            .join(found.withColumnRenamed("id", "_id"), "_id", how).drop("_id"))
+    return keyed.join(found.withColumnRenamed("id", "_id"), "_id", how)
 
 
 def flat_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tillcast.session import python_workers
 
 #: Bytes of text handled at once; arrays of eight bytes per text byte follow.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
 WHITE = np.zeros(256, bool)

@@ -126,7 +126,7 @@ def remove_repeated_windows(texts: DataFrame, key: str = "doc_id", text: str = "
             kept.append(b" ".join(words).decode("utf-8", "replace"))
         return np.diff(first), removed, kept
 
-    joined = join_spans(texts, key, spans)
+    joined = join_spans(texts.withColumn("_id", key_column(key)), spans).drop("_id")
     return with_text_columns(joined, text, cut, f"n_words bigint, n_removed bigint, `{text}` string",
                              keep_text=False, beside="_spans")
 
