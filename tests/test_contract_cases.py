@@ -1,0 +1,52 @@
+"""Cases at the edges: cut file heads, small days, units of money, tables
+stored as folders, suffixes in mixed case."""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+
+from tillcast.operators.models import sarima
+from tillcast.plans import models, sales, streams
+from tillcast.sources.formats import detect_csv_layout
+from tillcast.sources.readers import read_exports
+
+
+def test_head_cut_inside_a_character(spark):
+    head = "DOC_ID;Café".encode()[:-1]
+    row = detect_csv_layout(spark.createDataFrame([(1, "/x/a.csv", head)], "file_id long, path string, head binary")).first()
+    assert (row.delimiter, row.n_fields, row.layout) == (";", 2, "header")
+
+
+def test_approximate_invoice_counts_are_close_on_every_day(spark, sf001):
+    exact = {(r.company, r.business_date): r.transactions for r in sales.daily_sales(spark, sf001).collect()}
+    close = {(r.company, r.business_date): r.transactions for r in sales.approx_daily_invoices(spark, sf001).collect()}
+    assert exact.keys() == close.keys()
+    assert all(abs(close[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_sarima_order_does_not_depend_on_the_unit():
+    for seed in range(6):
+        noise = np.random.default_rng(seed).normal(size=72) + 20
+        orders = [sarima.stepwise_search(noise * unit, 12, 1) for unit in (0.001, 1.0, 1000.0)]
+        assert len({tuple(o[c] for c in "pdqPDQ") for o in orders}) == 1
+
+
+def test_sarima_orders_can_be_written(spark, sf0001, tmp_path):
+    models.sarima_order_search(spark, sf0001).write.parquet(str(tmp_path / "orders"))
+    read = spark.read.parquet(str(tmp_path / "orders"))
+    assert {"p", "seasonal_p"} <= set(read.columns) and read.where("p IS NOT NULL").count() > 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    for name in ("invoice_lines", "landed_files"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.streaming_monthly_sales, streams.streaming_landing_refresh):
+        rows = lambda folder: sorted(map(str, job(spark, folder).collect()))
+        assert rows(str(tmp_path)) == rows(sf0001)
+
+
+def test_suffix_in_mixed_case(spark, tmp_path):
+    (tmp_path / "ventas.Csv").write_text("DOC_ID;D_VALOR\n1;2.50\n")
+    assert [(r.doc_id, r.d_valor) for r in read_exports(spark, str(tmp_path)).collect()] == [("1", "2.50")]

@@ -68,16 +68,17 @@ def daily_sales(lines: DataFrame, keys: Keys = ("company",)) -> DataFrame:
     )
 
 
-def approx_daily_invoices(lines: DataFrame, keys: Keys = ("company",), rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null invoices per business day (HyperLogLog++).
+def approx_daily_invoices(lines: DataFrame, keys: Keys = ("company",), log_size: int = 14) -> DataFrame:
+    """Estimated distinct non-null invoices per business day (HyperLogLog).
 
-    One aggregation with fixed-size sketches, cheaper than the exact count's
-    second shuffle. ``rsd`` is the relative standard deviation; the default
-    keeps the error well inside a few percent.
+    One aggregation with sketches of bounded size, cheaper than the exact
+    count's second shuffle. A sketch keeps a list while there are few
+    invoices, so that small days are exact; at the default ``log_size`` the
+    standard error of large ones is under one percent.
     """
     return (
         lines.groupBy(*keys, "business_date")
-        .agg(F.approx_count_distinct("doc_id", rsd).alias("transactions"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", log_size)).alias("transactions"))
     )
 
 

@@ -95,7 +95,8 @@ def descriptive_analysis_run(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _series_rules(split: DataFrame, keys: Sequence[str], forecast: DataFrame, metrics: DataFrame,
                   target: float | DataFrame, alert_pct: float) -> DataFrame:
-    """Rules 1, 2 and 6 per series from its forecast and chosen model's metrics."""
+    """Rules 1, 2 and 6 per series from its forecast and chosen model's
+    metrics; without a target there is no rule 1."""
     keys = list(keys)
     nxt = forecast.groupBy(*keys).agg(F.min_by("yhat", "ds").alias("forecast"), F.min("ds").alias("ds"),
                                       F.avg("yhat").alias("forecast_avg"))
@@ -103,13 +104,13 @@ def _series_rules(split: DataFrame, keys: Sequence[str], forecast: DataFrame, me
     facts = nxt.join(hist, keys)
     if isinstance(target, DataFrame):
         facts = facts.join(target, [*keys, "ds"], "left").withColumn(
-            "target", F.coalesce(F.col("target").cast("double"), F.lit(insights.DEFAULT_TARGET)))
+            "target", F.col("target").cast("double"))
     else:
         facts = facts.withColumn("target", F.lit(float(target)))
     facts = facts.withColumn("attainment", insights.attainment(F.col("forecast"), F.col("target")))
     subject = F.concat_ws("-", *[F.col(k) for k in keys])
     return (
-        as_recommendations(insights.target_rule(facts, alert_pct), "series", subject)
+        as_recommendations(insights.target_rule(facts.where("target IS NOT NULL"), alert_pct), "series", subject)
         .unionByName(as_recommendations(insights.trend_rule(facts), "series", subject))
         .unionByName(as_recommendations(insights.accuracy_rule(metrics), "series", subject))
     )

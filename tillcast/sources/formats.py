@@ -67,13 +67,14 @@ def _inflate(data: bytes | None) -> bytes | None:
     return b"".join(out)
 
 
-def _inflate_batch(heads: pd.Series) -> pd.Series:
-    return heads.map(_inflate)
+def _read_batch(heads: pd.Series) -> pd.Series:
+    return heads.map(lambda head: None if head is None else (_inflate(head) or b"").decode("utf-8", "replace"))
 
 
-def inflate_prefix(heads: Column) -> Column:
-    """Vectorised over Arrow batches: gzip prefixes inflated, others as is."""
-    return F.pandas_udf(_inflate_batch, "binary")(heads)
+def text_prefix(heads: Column) -> Column:
+    """Text of the first bytes of files, over Arrow batches: gzip prefixes are
+    inflated, and a character that the prefix cuts off is marked as broken."""
+    return F.pandas_udf(_read_batch, "string")(heads)
 
 
 def _count(line: Column, ch: str) -> Column:
@@ -89,7 +90,7 @@ def csv_layout(head: str | Column = "head") -> dict[str, Column]:
     known ERP column; ``erp`` when the line has 32 fields; else ``unknown``.
     """
     h = F.col(head) if isinstance(head, str) else head
-    text = F.decode(inflate_prefix(h), "UTF-8")
+    text = text_prefix(h)
     line = F.substring_index(F.coalesce(text, F.lit("")), "\n", 1)
     semi, comma, tab = (_count(line, d) for d in DELIMITERS)
     delimiter = (

@@ -466,9 +466,9 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     return out
 
 
-#: Suffixes of plain-text exports; anything else without a known suffix is
-#: read as bytes so that gzip is recognised by its magic bytes.
-TEXT_GLOB = "*.{csv,CSV,txt,TXT,tsv,TSV}"
+#: Suffixes of plain-text exports, in any case; anything else without a known
+#: suffix is read as bytes so that gzip is recognised by its magic bytes.
+TEXT_SUFFIXES = (".csv", ".txt", ".tsv")
 
 
 def read_exports(spark: SparkSession, folder: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
@@ -478,15 +478,14 @@ def read_exports(spark: SparkSession, folder: str, mapping: Mapping[str, str] |
     without a known suffix are sniffed by their magic bytes."""
     if mapping:
         check_mapping(mapping)
-    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", TEXT_GLOB)
-            .format("text").load(folder).inputFiles())
-    parts = []
-    if text:
-        parts.append(_read_text(spark, list(text), None, header=None, mapping=mapping))
     names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
     lowered = [(p, p.lower()) for p in names]
+    parts = []
+    text = [p for p, low in lowered if low.endswith(TEXT_SUFFIXES)]
+    if text:
+        parts.append(_read_text(spark, text, None, header=None, mapping=mapping))
     gz_or_unknown = [p for p, low in lowered
-                     if low.endswith(".gz") or not any(low.endswith(s) for s in (".csv", ".txt", ".tsv", ".xlsx", ".xls"))]
+                     if low.endswith(".gz") or not low.endswith((*TEXT_SUFFIXES, ".xlsx", ".xls"))]
     if gz_or_unknown:
         parts.append(_read_binary_text(spark, gz_or_unknown, None, header=None))
     workbooks = [p for p, low in lowered if low.endswith(".xlsx")]
