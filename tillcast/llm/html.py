@@ -8,6 +8,7 @@ furniture (menus, footers, forms, adverts, comments) is never content.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.texts import Piece, pieces, with_text_columns
+from tillcast.llm.texts import Piece, with_text_columns
 from tillcast.llm.urls import host_and_path
 from tillcast.session import python_workers
 
@@ -116,10 +117,10 @@ def parse(html: str) -> Node:
 class Slot:
     """What tree matching compares: a node, or a run of alike leaves as one."""
 
-    __slots__ = ("label", "children", "text", "path", "blocks")
+    __slots__ = ("label", "children", "text", "blocks", "article")
 
-    def __init__(self, label: str, path: int, blocks: list[str], children: list[Slot]):
-        self.label, self.path, self.blocks, self.children = label, path, blocks, children
+    def __init__(self, label: str, path: int, blocks: list[str], children: list[Slot], article: bool):
+        self.label, self.blocks, self.children, self.article = label, blocks, children, article
         content = "\n".join([*blocks, *(str(child.text) for child in children)])
         self.text = xxhash.xxh64_intdigest(content.encode("utf-8", "replace"), path) >> 1
 
@@ -143,7 +144,8 @@ def slots(node: Node, path: int = 0) -> list[Slot]:
     made = []
     for label, blocks, inner in runs:
         below = xxhash.xxh64_intdigest(label.encode("utf-8", "replace"), path)
-        made.append(Slot(label, below, blocks, slots(inner, below) if inner else []))
+        article = label.startswith(("article.", "main."))
+        made.append(Slot(label, below, blocks, slots(inner, below) if inner else [], article))
     return made
 
 
@@ -170,55 +172,59 @@ def match(a: list[Slot], b: list[Slot]) -> tuple[int, list[tuple[Slot, Slot]]]:
     return size, pairs
 
 
-def _articles(node: Node) -> list[Node]:
-    found = []
-    for part in node.parts:
-        if isinstance(part, Node) and not part.furniture:
-            found += [part] if part.article else _articles(part)
-    return found
-
-
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
-    """The page's blocks, one a line: those of the elements marked as the
-    article if any, else of all slots that are not in the host's template."""
-    root = parse(html)
-    articles = [a for a in _articles(root) if slots(a)]
+    """The blocks, one a line, of all slots that are not in the host's
+    template; where markup names an article, only of those inside it."""
     lines: list[str] = []
 
-    def collect(found: list[Slot], known: frozenset[int]) -> None:
+    def collect(found: list[Slot], marked: bool) -> bool:
+        any_marked = False
         for slot in found:
-            if slot.text not in known or slot.children:
+            inside = marked or slot.article
+            any_marked |= slot.article
+            if slot.text not in template and (inside or not only_marked):
                 lines.extend(slot.blocks)
-                collect(slot.children, known)
-
-    for article in articles:
-        collect(slots(article), frozenset())
-    if not articles:
-        collect(slots(root), template)
+            any_marked |= collect(slot.children, inside)
+        return any_marked
+
+    found, only_marked = slots(parse(html)), False
+    if collect(found, False):
+        lines.clear()
+        only_marked = True
+        collect(found, False)
     return "\n".join(lines)
 
 
+def _outline(found: list[Slot]) -> list[Slot]:
+    """Slots with hashes for their texts: all that alignment needs."""
+    for slot in found:
+        slot.blocks = slot.blocks and [""]
+        _outline(slot.children)
+    return found
+
+
+def _trees(piece: Piece) -> list[list[bytes]]:
+    return [[pickle.dumps(_outline(slots(parse(raw.decode())))) for raw in piece.texts()]]
+
+
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Align each page with the page of its host seen before it."""
-    last: dict[str, tuple[int, list[Slot]]] = {}
+    last: dict[str, list[Slot]] = {}
     for batch in batches:
-        hosts, counts = batch.column(0).to_pylist(), {}
-        for piece in pieces(batch.column(1)):
-            for host, raw in zip(hosts[piece.first:piece.last], piece.texts()):
-                root = parse(raw.decode())
-                tree = slots(root)
-                if not tree or _articles(root):
-                    continue
-                whole = hash(tuple(s.text for s in tree)), tree
-                before = last.get(host)
-                if before and before[0] != whole[0]:
-                    counts[host, 0] = counts.get((host, 0), 0) + 1
-                    for x, y in match(before[1], tree)[1]:
-                        if x.text == y.text and x.blocks:
-                            counts[host, x.text] = counts.get((host, x.text), 0) + 1
-                if len(last) > 10_000:
-                    last.clear()
-                last[host] = whole
+        counts: dict[tuple[str, int], int] = {}
+        for host, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            tree = pickle.loads(packed)
+            if not tree:
+                continue
+            before = last.get(host)
+            if before and [s.text for s in before] != [s.text for s in tree]:
+                counts[host, 0] = counts.get((host, 0), 0) + 1
+                for x, y in match(before, tree)[1]:
+                    if x.text == y.text and x.blocks:
+                        counts[host, x.text] = counts.get((host, x.text), 0) + 1
+            if len(last) > 10_000:
+                last.clear()
+            last[host] = tree
         yield pa.RecordBatch.from_arrays(
             [pa.array([h for h, _ in counts], pa.string()), pa.array([n for _, n in counts], pa.int64()),
              pa.array(list(counts.values()), pa.int64())], names=["host", "node", "same"])
@@ -228,16 +234,15 @@ def host_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     """Template nodes of each host: ``host`` and the array ``template``.
 
     Pages go to tasks by host, those of large hosts to several; each is
-    aligned with the one before it, and all counts are added up. Pages that
-    mark their article need no template and do not vote.
+    aligned with the one before it, and all counts are added up.
     """
     python_workers(pages.sparkSession)
     host = host_and_path(F.col(url))[0]
-    unmarked = pages.select(host.alias("host"), html).where(
-        (F.col("host") != "") & ~F.coalesce(F.lower(F.col(html)), F.lit("")).rlike("<(article|main)[\\s>]"))
-    shares = unmarked.groupBy("host").agg(F.ceil(F.count("*") / HOST_PAGES).alias("_shares"))
-    dealt = (unmarked.join(shares, "host").withColumn("_share", F.floor(F.rand(7) * F.col("_shares")))
-             .repartition("host", "_share").select("host", html))
+    hosted = pages.select(host.alias("host"), F.col(html).alias("html")).where(F.col("host") != "")
+    shares = hosted.groupBy("host").agg(F.ceil(F.count("*") / HOST_PAGES).alias("_shares"))
+    trees = with_text_columns(hosted, "html", _trees, "tree binary", keep_text=False)
+    dealt = (trees.join(shares, "host").withColumn("_share", F.floor(F.rand(7) * F.col("_shares")))
+             .repartition("host", "_share").select("host", "tree"))
     counted = (dealt.mapInArrow(_votes, "host string, node bigint, same bigint")
                .groupBy("host", "node").agg(F.sum("same").alias("same")))
     compared = counted.where("node = 0").select("host", F.col("same").alias("compared"))
