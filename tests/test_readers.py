@@ -10,6 +10,7 @@ from xml.sax.saxutils import escape
 
 import pytest
 
+from tillcast.plans.ingest import load_exports
 from tillcast.sources import readers
 from tillcast.sources.erp import ERP_COLUMNS
 
@@ -78,17 +79,18 @@ def test_gzip_with_any_suffix(spark, tmp_path):
         (tmp_path / name).write_bytes(gzip.compress(text))
     (tmp_path / "9.csv.gz").write_bytes(gzip.compress(text)[:20])  # a truncated file
     df = readers.read_gzip_csv(spark, str(tmp_path))
-    counts = {os.path.basename(r.path): r["count"] for r in df.groupBy("path").count().collect()}
+    counts = {os.path.basename(r.path): r["count"] for r in df.where("problem IS NULL").groupBy("path").count().collect()}
     assert counts == {"4.csv.gz": 3, "5.CSV.GZ": 3, "6": 3}
+    assert [os.path.basename(r.path) for r in df.where("problem IS NOT NULL").collect()] == ["9.csv.gz"]
 
 
-def _xlsx(rows) -> bytes:
+def _xlsx(rows, more_cells="", styles=None) -> bytes:
     strings = sorted({v for r in rows for v in r if v})
     index = {s: i for i, s in enumerate(strings)}
     sheet = "".join(
         f'<row r="{i}">' + "".join(
             f'<c r="{chr(65 + j) if j < 26 else "A" + chr(65 + j - 26)}{i}" t="s"><v>{index[v]}</v></c>'
-            for j, v in enumerate(r) if v) + "</row>"
+            for j, v in enumerate(r) if v) + (more_cells if i > 1 else "") + "</row>"
         for i, r in enumerate(rows, start=1))
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     sst = "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings)
@@ -96,6 +98,8 @@ def _xlsx(rows) -> bytes:
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("xl/workbook.xml", f'<workbook {ns}><sheets><sheet name="S" sheetId="1"/></sheets></workbook>')
         zf.writestr("xl/sharedStrings.xml", f"<sst {ns}>{sst}</sst>")
+        if styles:
+            zf.writestr("xl/styles.xml", f"<styleSheet {ns}>{styles}</styleSheet>")
         zf.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{sheet}</sheetData></worksheet>")
     return buf.getvalue()
 
@@ -125,3 +129,46 @@ def test_mixed_landing_folder(spark, tmp_path):
     counts = {os.path.basename(r.path): r["count"] for r in df.groupBy("path").count().collect()}
     assert counts == {"20.csv": 3, "21.csv": 3, "22.csv.gz": 3, "23": 3, "24.xlsx": 3}
     assert df.filter("d_valor is null").count() == 0
+
+
+def _sales_row(**values) -> dict[str, str]:
+    return {"fecha_negocio": "2024-01-02", "d_valor": "2.5", "doc_ruc_compania": "1"} | values
+
+
+def test_date_and_number_cells_read_like_text(spark, tmp_path):
+    styles = ('<numFmts><numFmt numFmtId="170" formatCode="[$-409]d/mmm/yy"/></numFmts>'
+              '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/><xf numFmtId="22"/></cellXfs>')
+    cells = ('<c r="B2" s="1"><v>45293</v></c><c r="C2"><v>1.2345678E7</v></c>'
+             '<c r="D2" s="2"><v>45293.75</v></c><c r="E2"><v>0.10000000000000001</v></c>')
+    (tmp_path / "1.xlsx").write_bytes(_xlsx(
+        [["DOC_ID", "FECHA_NEGOCIO", "D_VALOR", "DOC_FECHA", "D_CANTIDAD"], ["7"]], cells, styles))
+    row = readers.read_excel(spark, str(tmp_path)).first()
+    assert (row.doc_id, row.fecha_negocio, row.d_valor) == ("7", "2024-01-02", "12345678")
+    assert (row.doc_fecha, row.d_cantidad) == ("2024-01-02 18:00:00", "0.1")
+
+
+def test_folder_loads_whole_files_and_reports_the_others(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    names, row = list(_sales_row()), list(_sales_row().values())
+    wide = ",".join([f"note_{k}" for k in range(600)] + names) + "\n" + ",".join(["-"] * 600 + row) + "\n"
+    (folder / "wide.Csv").write_text(wide)
+    (folder / "broken_line.csv").write_text(";".join(names + ["D_ITEM"]) + "\n" + ";".join(row) + ';"two\nlines"\n')
+    mapped = "a\tb\tc\n" + "\t".join(row) + "\n"
+    (folder / "mapped.gz").write_bytes(gzip.compress(mapped.encode()))
+    (folder / "cut.csv.gz").write_bytes(gzip.compress(wide.encode() * 50)[:-20])
+    (folder / "cut.xlsx").write_bytes(_xlsx([names, row])[:-200])
+    (folder / "old.xls").write_bytes(b"\xd0\xcf\x11\xe0" + b"\0" * 100)
+    (folder / "open_quote.csv").write_text(";".join(names) + "\n" + ";".join(row) + '\n"never;closed\n')
+    (folder / "header_only.csv").write_text(";".join(names) + "\n")
+    (folder / "blank.csv").write_text("\n")
+    out = str(tmp_path / "lines")
+    report = load_exports(spark, str(folder), out, dict(zip("abc", names)))
+    found = {os.path.basename(r.path): r for r in report.collect()}
+    assert len(found) == 9
+    loaded = {"wide.Csv", "broken_line.csv", "mapped.gz"}
+    for name, r in found.items():
+        expected = (1, 1, 2.5, "loaded", False) if name in loaded else (0, 0, 0.0, "failed", True)
+        assert (r.rows_read, r.rows_valid, float(r.sales), r.status, r.problem is not None) == expected, name
+    kept = spark.read.parquet(out).where("reason = 'kept'")
+    assert kept.count() == 3 and kept.where("item = 'two\nlines'").count() == 1

@@ -40,7 +40,7 @@ CLEAN_COLUMNS = (
 )
 
 
-def _typed(raw: DataFrame) -> DataFrame:
+def _typed(raw: DataFrame, *more: str | Column) -> DataFrame:
     cols = set(raw.columns)
 
     def opt(name: str, expr, default):
@@ -60,6 +60,7 @@ def _typed(raw: DataFrame) -> DataFrame:
         opt("d_major", major_group("d_major"), F.lit(None).cast("double")).alias("major"),
         opt("d_cantidad", point_decimal("d_cantidad"), point_decimal(F.lit(None))).alias("quantity"),
         point_decimal("d_valor").alias("amount"),
+        *more,
     )
 
 
@@ -99,9 +100,10 @@ def with_calendar(lines: DataFrame) -> DataFrame:
     })
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
-    """Every raw line typed, with its rejection reason; nothing is removed."""
-    return _typed(raw).withColumn("reason", rejection_reason())
+def typed_lines(raw: DataFrame, *more: str | Column) -> DataFrame:
+    """Every raw line typed, with its rejection reason and ``more`` of its raw
+    columns; nothing is removed."""
+    return _typed(raw, *more).withColumn("reason", rejection_reason())
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:

@@ -129,25 +129,36 @@ def accuracy_grade(mape: Column) -> Column:
 def residual_intervals(forecast: DataFrame, comparison: DataFrame, keys: Keys = ("series_id",),
                        z: float = Z95) -> DataFrame:
     """Band ``yhat -/+ z * holdout RMSE`` of the forecast's model; the lower
-    bound is floored at 0, and the margin does not grow with the horizon."""
+    bound is floored at 0, and the margin does not grow with the horizon.
+    Rows that bring both bounds keep them (the lower one floored at 0);
+    ``band`` says which it is, ``own`` or ``residual``."""
+    bounds = {"yhat_lower", "yhat_upper"} <= set(forecast.columns)
+    own = _finite(F.col("yhat_lower")) & _finite(F.col("yhat_upper")) if bounds else F.lit(False)
+    margin = F.lit(z) * F.col("rmse")
+
+    def bound(name: str, residual: Column) -> Column:
+        return F.when(own, F.col(name)).otherwise(residual) if bounds else residual
+
     rm = comparison.select(*keys, "model", "rmse")
     return forecast.join(rm, [*keys, "model"], "left").withColumns({
-        "yhat_lower": floor_zero(F.col("yhat") - F.lit(z) * F.col("rmse")),
-        "yhat_upper": F.col("yhat") + F.lit(z) * F.col("rmse"),
+        "band": F.when(own, "own").otherwise("residual"),
+        "yhat_lower": floor_zero(bound("yhat_lower", F.col("yhat") - margin)),
+        "yhat_upper": bound("yhat_upper", F.col("yhat") + margin),
     })
 
 
 def final_forecast(forecasts: DataFrame, selection: DataFrame, comparison: DataFrame,
                    series_mean: DataFrame, keys: Keys = ("series_id",), z: float = Z95) -> DataFrame:
     """Each series' forecast by its winner: a semi-join routes the series to
-    that model's rows; a missing ``yhat`` becomes the series mean; the band is
-    the winner's residual band. Missing bounds stay missing."""
+    that model's rows; a missing ``yhat`` becomes the series mean. The band is
+    the winner's own where its rows bring one, else its residual band. Missing
+    bounds stay missing."""
     chosen = selection.select(*keys, F.col("winner").alias("model"))
     routed = forecasts.join(chosen, [*keys, "model"], "left_semi")
     filled = (
         routed.join(series_mean, list(keys), "left")
         .withColumn("yhat", F.coalesce(F.nanvl(F.col("yhat").cast("double"), F.lit(None).cast("double")),
                                        F.col("mean_y")))
-        .drop("mean_y", "yhat_lower", "yhat_upper", "rmse")
+        .drop("mean_y", "rmse")
     )
     return residual_intervals(filled, comparison, keys, z)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.spread import join_key_values
+
 Keys = Sequence[str]
 
 
@@ -43,7 +45,7 @@ def ranked_with_offsets(totals: DataFrame, keys: Keys = ("company",), name: str
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = totals.groupBy(*keys).agg(F.percentile_approx(v, cuts, 10000).alias("_bounds"))
     bucket = F.size(F.filter("_bounds", lambda x: x > v))
-    placed = totals.join(bounds, keys).withColumn("_b", bucket).drop("_bounds")
+    placed = join_key_values(totals, bounds, keys, name).withColumn("_b", bucket).drop("_bounds")
     w = Window.partitionBy(*keys, "_b").orderBy(F.col(value).desc(), F.col(name).asc())
     within = (placed.withColumn("_r", F.row_number().over(w))
               .withColumn("_cum", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
@@ -132,25 +134,24 @@ def low_rotation(totals: DataFrame, keys: Keys = ("company",), q: float = 0.1,
     frac = F.lit(q) * (F.col("n") - 1) - F.floor(F.lit(q) * (F.col("n") - 1))
     thresholds = picks.select(*keys, (F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * frac).alias("threshold"),
                               F.col("n").cast("int").alias("n_items"))
-    counted = (totals.join(thresholds, list(keys))
+    counted = (join_key_values(totals, thresholds, keys, name)
                .groupBy(*keys, "threshold", "n_items")
                .agg(F.count_if(vd <= F.col("threshold")).cast("int").alias("n_low")))
     return counted.select(*keys, "threshold", "n_low", "n_items")
 
 
 def approx_low_rotation(totals: DataFrame, keys: Keys = ("company",), q: float = 0.1,
-                        value: str = "sales", accuracy: int = 10000) -> DataFrame:
+                        value: str = "sales", accuracy: int = 10000, name: str = "item") -> DataFrame:
     """Approximate ``q`` quantile per key (a total whose rank is within
     ``N / accuracy`` of the exact position) from mergeable sketches, then the
-    exact number of totals at or below it. The per-key thresholds are one row
-    per key, so the join back is a broadcast of a small table."""
+    exact number of totals at or below it."""
     v = F.col(value).cast("double")
     thresholds = totals.groupBy(*keys).agg(
         F.percentile_approx(v, q, accuracy).alias("threshold"),
         F.count(F.lit(1)).cast("int").alias("n_items"),
     )
     counted = (
-        totals.join(thresholds, list(keys))
+        join_key_values(totals, thresholds, keys, name)
         .groupBy(*keys)
         .agg(F.count_if(v <= F.col("threshold")).cast("int").alias("n_low"))
     )

@@ -202,3 +202,19 @@ def drop_partial_month(lines: DataFrame, keys: Keys = ("company",)) -> DataFrame
         .filter(~partial)
         .select(*keys, "ds", "y")
     )
+
+
+def sales_gaps(lines: DataFrame, keys: Keys = ("company",), branch: str = "branch") -> DataFrame:
+    """Longest runs of days without a clean line of a branch, from its first
+    business date to its company's latest one: ``first_day``, ``last_day`` and
+    ``days``. A branch that stopped selling has a last, open run."""
+    place = [*keys, branch]
+    selling = lines.select(*place, "business_date").distinct()
+    following = F.lead("business_date").over(Window.partitionBy(*place).orderBy("business_date"))
+    between = selling.withColumn("_next", following)
+    ends = selling.groupBy(*place).agg(F.max("business_date").alias("business_date"))
+    ends = ends.withColumn("_next", F.date_add(F.max("business_date").over(Window.partitionBy(*keys)), 1))
+    days = F.datediff("_next", "business_date") - 1
+    return (between.unionByName(ends).filter(days > 0)
+            .select(*place, F.date_add("business_date", 1).alias("first_day"),
+                    F.date_sub("_next", 1).alias("last_day"), days.alias("days")))

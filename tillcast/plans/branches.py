@@ -83,6 +83,21 @@ def branch_forecast_run_all_models(spark: SparkSession, data_dir: str, horizon:
     return final
 
 
+def branch_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days on which a branch has no sales: closures, or exports
+    that never arrived."""
+    return rollups.sales_gaps(clean_lines(spark, data_dir))
+
+
+def forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's next-month forecast as it stood after every landed
+    export, against the sales known today."""
+    landed = load(spark, data_dir, "landed_files")
+    versions = refresh.export_versions(raw_lines(spark, data_dir), landed)
+    known = versions.join(landed.select(F.col("file_id").alias("export_id")), "export_id", "left_semi")
+    return refresh.replay_forecasts(known)
+
+
 def export_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch-months that a later export restated: the export in force, the
     one it replaced, and both versions' clean sales and lines."""
@@ -101,6 +116,38 @@ def monthly_update_forecast(spark: SparkSession, data_dir: str, store_path: str
 
 # Reference SQL (DuckDB) ---------------------------------------------------
 
+BRANCH_SALES_GAPS_SQL = "WITH " + CLEAN_LINES_SQL + """
+, spans AS (SELECT company, branch, MIN(business_date) AS first_date,
+                   MAX(MAX(business_date)) OVER (PARTITION BY company) AS latest
+            FROM clean GROUP BY company, branch),
+silent AS (SELECT company, branch, CAST(d AS DATE) AS d
+           FROM (SELECT *, unnest(generate_series(first_date, latest, INTERVAL 1 DAY)) AS d FROM spans)
+           WHERE (company, branch, CAST(d AS DATE)) NOT IN (SELECT (company, branch, business_date) FROM clean)),
+runs AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY company, branch ORDER BY d) AS INTEGER) AS run FROM silent)
+SELECT company, branch, MIN(d) AS first_day, MAX(d) AS last_day, COUNT(*) AS days
+FROM runs GROUP BY company, branch, run
+"""
+
+FORECAST_REPLAY_SQL = "WITH " + CLEAN_LINES_SQL + """
+, versions AS (SELECT company, branch, CAST(date_trunc('month', business_date) AS DATE) AS month, export_id,
+                      SUM(amount) FILTER (WHERE reason = 'kept') AS sales
+               FROM classified WHERE business_date IS NOT NULL GROUP BY ALL),
+placed AS (SELECT v.*, f.place FROM versions v JOIN
+           (SELECT file_id, row_number() OVER (ORDER BY modification_time, file_id) AS place FROM landed_files) f
+           ON f.file_id = v.export_id),
+known AS (SELECT e.company, e.branch, e.export_id, e.place, v.month, arg_max(struct_pack(s := v.sales), v.place).s AS sales
+          FROM (SELECT DISTINCT company, branch, export_id, place FROM placed) e
+          JOIN placed v ON v.company = e.company AND v.branch = e.branch AND v.place <= e.place GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER (w ORDER BY month) - 1 AS t, COUNT(*) OVER w AS n, MAX(month) OVER w AS latest
+             FROM known WHERE sales IS NOT NULL WINDOW w AS (PARTITION BY company, branch, export_id)),
+today AS (SELECT company, branch, month, arg_max(struct_pack(s := sales), place).s AS actual FROM placed GROUP BY ALL)
+SELECT k.company, k.branch, k.export_id, CAST(k.latest + INTERVAL 1 MONTH AS DATE) AS ds, k.sales AS forecast, a.actual,
+       100 * CAST(abs(k.sales - a.actual) AS DOUBLE) / CAST(a.actual AS DOUBLE) AS error_pct
+FROM numbered k LEFT JOIN today a ON a.company = k.company AND a.branch = k.branch
+     AND a.month = CAST(k.latest + INTERVAL 1 MONTH AS DATE)
+WHERE k.n >= 6 AND k.t = k.n - least(12, k.n)
+"""
+
 _BRANCH_SQL = "WITH " + CLEAN_LINES_SQL + """
 , bm AS (SELECT company, branch, period AS ds, SUM(amount) AS y FROM clean GROUP BY company, branch, period),
 goals AS (

@@ -4,6 +4,7 @@ folder's ingest with a per-file audit that survives restarts."""
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillcast.operators.refresh import has_data
 from tillcast.plans.sales import CLEAN_LINES_SQL
 from tillcast.session import scratch_path
 from tillcast.sources import formats
+from tillcast.sources.readers import read_exports
 from tillcast.sources.tables import load
 
 CLEAN_SCHEMA = T.StructType([
@@ -80,6 +82,26 @@ def etl_clean_lines(spark: SparkSession, data_dir: str, out_path: str | None = N
     return read_clean_lines(spark, path)
 
 
+def load_exports(spark: SparkSession, folder: str, out_path: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Load every file in ``folder`` into one typed table and report on each.
+
+    Files are read once. Their lines are written to ``out_path`` with the
+    ``reason`` they were rejected for as the partition, so that clean lines
+    are those under ``reason=kept`` and the others can be looked into. The
+    report has a row per file: lines read, clean lines and their sales, a
+    ``status`` (``loaded``, or ``failed`` without clean lines) and the
+    ``problem`` of a file that could not be read, of which no line is kept.
+    """
+    rows = read_exports(spark, folder, mapping)
+    clean.with_calendar(clean.typed_lines(rows, "path", "problem")).write.partitionBy("reason").parquet(out_path)
+    kept = F.col("reason") == "kept"
+    return (spark.read.parquet(out_path).groupBy("path").agg(
+        F.count_if(F.col("problem").isNull()).alias("rows_read"), F.count_if(kept).alias("rows_valid"),
+        F.coalesce(F.sum(F.when(kept, F.col("amount"))), F.lit(0)).cast("decimal(38,4)").alias("sales"),
+        F.max("problem").alias("problem"))
+        .withColumn("status", F.when(F.col("rows_valid") > 0, "loaded").otherwise("failed")))
+
+
 def ingest(spark: SparkSession, listing: DataFrame, raw: DataFrame, store_dir: str) -> DataFrame:
     """Ingest the files of a landing folder into ``store_dir``.
 

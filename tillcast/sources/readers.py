@@ -1,412 +1,166 @@
 """Readers for the ERP's export formats, all to one schema: the 32 ERP
-fields as nullable strings (no inference), plus the source ``path`` and the
-data line's position ``line_no`` in its file (from 1).
+fields as nullable strings (no inference), the source ``path``, the data
+row's position ``line_no`` in its file (from 1), and ``problem``.
 
-Text exports are read with Spark's splittable text source; each line's
-position is recovered without shuffling the lines: per file block, the first
-row id and the line count are aggregated (one small row per block), and a
-cumulative sum over a file's blocks gives each block's offset. Fields are
-parsed with the built-in CSV expression, so quoting works.
+The ERP writes one export per branch and month, so a folder holds many small
+files: Spark spreads the files over tasks, and each task streams the rows of
+one file at a time. A file is read in one go because quoted fields may hold
+line breaks. Formats are told by a file's first bytes, not by its name.
 
-Gzip and ``.xlsx`` files cannot be split; they are read whole, one file per
-row, by ``binaryFile`` and expanded into lines or cells by a vectorised
-Python function. Parallelism is therefore per file.
+No file is lost without a word. A file that is damaged, holds no rows or has
+a header without any known name gives a single row with its ``path`` and the
+``problem``, and none of its own; data rows have a null ``problem``. (Files of
+zero bytes are the exception: Spark passes over them.)
 
-Column names come from a header line when the file has one (matched after
+Column names come from a header row when the file has one (matched after
 trimming and upper-casing, so ``' doc_id '`` is ``DOC_ID``), from a caller's
 mapping for unknown names, or from position for headerless exports.
 """
 
 from __future__ import annotations
 
+import csv
 import gzip
 import io
-import zipfile
+import sys
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
-from xml.etree import ElementTree
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain, islice
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.erp import ERP_COLUMNS, EXCEL_HEADER_MARKERS, HEADER_MARKERS, REQUIRED_COLUMNS
-from tillcast.sources.formats import DELIMITERS
 from tillcast.session import python_workers
+from tillcast.sources.erp import ERP_COLUMNS, EXCEL_HEADER_MARKERS, REQUIRED_COLUMNS
+from tillcast.sources.formats import DELIMITERS
+from tillcast.sources.workbooks import WORKBOOK_ERRORS, sheet_rows
 
-#: Most cells a line may have; extra cells are ignored.
-MAX_FIELDS = 48
-#: Columns the CSV parser makes room for. Its default (20,480) reserves large
-#: buffers in every parser instance; a line with more columns than this is
-#: malformed for an ERP export.
-MAX_PARSED_COLUMNS = 512
-#: Characters the CSV parser reads at a time. A line is parsed on its own,
-#: and the default buffer (a million characters) would be allocated anew for
-#: every line; longer lines still parse, in several reads.
-INPUT_BUFFER_CHARS = 8192
-LINES_SCHEMA = "path string, line_no long, value string, first string"
-CELLS_SCHEMA = "path string, line_no long, cells array<string>, head array<string>, head_no long"
-OUTPUT_COLUMNS = (*ERP_COLUMNS, "path", "line_no")
+OUTPUT_COLUMNS = (*ERP_COLUMNS, "path", "line_no", "problem")
+OUTPUT_SCHEMA = ", ".join(f"{c} {'long' if c == 'line_no' else 'string'}" for c in OUTPUT_COLUMNS)
 #: Workbooks, whatever the case of their suffix.
-EXCEL_GLOB = "*.[xX][lL][sS][xX]"
+EXCEL_GLOB = "*.[xX][lL][sS]*"
+#: Rows handed to Spark at a time.
+BATCH_ROWS = 5000
 
+_GZIP, _ZIP, _OLD_WORKBOOK = b"\x1f\x8b", b"PK\x03\x04", b"\xd0\xcf\x11\xe0"
+_END = "\0end of file\0"
 
-class MissingColumns(ValueError):
-    """Raised when a mapping or header lacks columns the cleaning needs."""
-
-
-# Line sources --------------------------------------------------------------
-
-def _text_parts(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Lines with their block, and one small row per file block with the
-    block's first row id, the lines before it in its file, and the file's
-    first line."""
-    base = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.regexp_replace("value", "\r$", "").alias("value"),
-    )
-    per_file = Window.partitionBy("path").orderBy("_block")
-    blocks = (
-        base.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"),
-                                           F.min_by("value", "_id").alias("_block_head"))
-        .withColumn("_before", F.coalesce(
-            F.sum("_n").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("first", F.first("_block_head").over(per_file.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_n", "_block_head")
-    )
-    return base, blocks
-
-
-def _numbered(base: DataFrame, blocks: DataFrame) -> DataFrame:
-    line_no = (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no")
-    extra = [c for c in blocks.columns if c not in ("path", "_block", "_first", "_before")]
-    return (base.join(blocks, ["path", "_block"])
-            .select("path", line_no, "value", *extra)
-            .filter(F.col("value") != ""))
-
-
-def text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Numbered lines ``(path, line_no, value, first)`` of plain-text files,
-    read in parallel splits; ``first`` is the file's first line. Blank lines
-    are dropped; numbering counts them.
-
-    One small aggregate per file block (first row id, line count, first line)
-    gives every block's offset and the file's first line; it is joined back
-    to the lines, which are never shuffled."""
-    return _numbered(*_text_parts(spark, paths))
-
-
-def _decompress(data: bytes) -> bytes:
-    """Gzip data inflated (as far as it goes when truncated); other bytes as is."""
-    if data[:2] != b"\x1f\x8b":
-        return data
-    try:
-        return gzip.decompress(data)
-    except (EOFError, OSError, zlib.error):
-        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        out = []
-        for i in range(0, len(data), 1 << 16):
-            try:
-                out.append(inflater.decompress(data[i:i + (1 << 16)]))
-            except zlib.error:
-                break
-        text = b"".join(out)
-        return text[: text.rfind(b"\n") + 1]
-
-
-def _split_lines(path: str, data: bytes) -> pd.DataFrame:
-    text = _decompress(data).decode("utf-8", errors="replace")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    values = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-    frame = pd.DataFrame({
-        "path": pd.Series([path] * len(values), dtype=object),
-        "line_no": pd.Series(range(1, len(values) + 1), dtype="int64"),
-        "value": pd.Series(values, dtype=object),
-        "first": pd.Series([values[0] if values else ""] * len(values), dtype=object),
-    })
-    return frame[frame["value"] != ""]
-
-
-def _lines_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            frame = _split_lines(path, bytes(content))
-            if len(frame):
-                yield frame
-
-
-def _first_line(data: bytes) -> str:
-    """The first line of a file, inflating only as much gzip as it takes."""
-    if data[:2] == b"\x1f\x8b":
-        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        out = b""
-        for i in range(0, len(data), 1 << 14):
-            try:
-                out += inflater.decompress(data[i:i + (1 << 14)])
-            except zlib.error:
-                break
-            if b"\n" in out or inflater.eof:
-                break
-        data = out
-    line = data.split(b"\n", 1)[0].decode("utf-8", errors="replace")
-    return line[:-1] if line.endswith("\r") else line
-
-
-def _heads_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"path": batch["path"], "first": [_first_line(bytes(c)) for c in batch["content"]]})
-
-
-def _binary_files(spark: SparkSession, paths: str | Sequence[str], glob: str | None) -> DataFrame:
-    python_workers(spark)
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(paths).select("path", "content")
-
-
-def binary_lines(spark: SparkSession, paths: str | Sequence[str], glob: str | None = None) -> DataFrame:
-    """Numbered lines of whole files read as bytes: gzip (recognised by its
-    magic bytes, whatever the suffix) is inflated, anything else is decoded as
-    UTF-8 text. One file is one unit of work."""
-    return _binary_files(spark, paths, glob).mapInPandas(_lines_of_files, LINES_SCHEMA)
-
-
-# Spreadsheets --------------------------------------------------------------
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-
-
-_LETTER_INDEX: dict[str, int] = {}
-
-
-def _column_index(ref: str | None, fallback: int) -> int:
-    """Zero-based column of a cell reference such as ``AB12``."""
-    if not ref:
-        return fallback
-    letters = ref.rstrip("0123456789")
-    idx = _LETTER_INDEX.get(letters)
-    if idx is None:
-        if not letters.isalpha():
-            return fallback
-        idx = 0
-        for ch in letters.upper():
-            idx = idx * 26 + (ord(ch) - 64)
-        idx -= 1
-        _LETTER_INDEX[letters] = idx
-    return idx
-
-
-def _first_sheet_name(zf: zipfile.ZipFile) -> str:
-    workbook = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-    sheet = workbook.find("m:sheets/m:sheet", _NS)
-    rel_id = sheet.get(f"{{{_NS['r']}}}id") if sheet is not None else None
-    if rel_id and "xl/_rels/workbook.xml.rels" in zf.namelist():
-        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels.findall("rel:Relationship", _NS):
-            if rel.get("Id") == rel_id:
-                target = rel.get("Target").lstrip("/")
-                return target if target.startswith("xl/") else f"xl/{target}"
-    return "xl/worksheets/sheet1.xml"
-
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
-
-
-_M = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_ROW, _CELL, _VALUE, _TEXT = _M + "row", _M + "c", _M + "v", _M + "t"
-
-
-def _cell_text(c, strings: list[str]) -> str | None:
-    kind = c.get("t")
-    if kind == "inlineStr":
-        return "".join(t.text or "" for t in c.iter(_TEXT))
-    v = c.find(_VALUE)
-    value = v.text if v is not None else None
-    if kind == "s" and value is not None:
-        return strings[int(value)]
-    return value
-
-
-def _row_cells(row, strings: list[str]) -> list[str | None]:
-    cells: dict[int, str | None] = {}
-    for j, c in enumerate(row):
-        if c.tag != _CELL:
-            continue
-        value = _cell_text(c, strings)
-        cells[_column_index(c.get("r"), j)] = value if value != "" else None
-    width = max(cells) + 1 if cells else 0
-    return [cells.get(i) for i in range(width)]
-
-
-def xlsx_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
-    """Rows ``(row number, cell texts)`` of the first sheet of an ``.xlsx``
-    file; empty cells are None. Shared, inline and plain values are read."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        strings = _shared_strings(zf)
-        sheet = ElementTree.fromstring(zf.read(_first_sheet_name(zf)))
-    return [(int(row.get("r") or pos), _row_cells(row, strings))
-            for pos, row in enumerate(sheet.iter(_ROW), start=1)]
-
-
-def _cells_of_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                rows = xlsx_rows(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
-                rows = []
-            if rows:
-                yield pd.DataFrame({"path": [path] * len(rows), "line_no": [r[0] for r in rows],
-                                    "cells": [r[1] for r in rows], "head": [rows[0][1]] * len(rows),
-                                    "head_no": [rows[0][0]] * len(rows)})
-
-
-def xlsx_first_row(data: bytes) -> tuple[int, list[str | None]]:
-    """The first row of the first sheet, parsing no further than that row."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        strings = _shared_strings(zf)
-        with zf.open(_first_sheet_name(zf)) as fh:
-            for _, elem in ElementTree.iterparse(fh, events=("end",)):
-                if elem.tag == _ROW:
-                    return int(elem.get("r") or 1), _row_cells(elem, strings)
-    return 1, []
-
-
-def _heads_of_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        heads, numbers, paths = [], [], []
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                number, head = xlsx_first_row(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
-                continue
-            paths.append(path)
-            numbers.append(number)
-            heads.append(head)
-        if paths:
-            yield pd.DataFrame({"path": paths, "head": heads, "head_no": numbers})
-
-
-def excel_cells(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Cells ``(path, line_no, cells)`` of the first sheet of every workbook."""
-    return _binary_files(spark, paths, EXCEL_GLOB).mapInPandas(_cells_of_workbooks, CELLS_SCHEMA)
-
-
-# Naming columns ------------------------------------------------------------
-
-def _csv_struct(value: Column, delimiter: Column) -> Column:
-    """The line parsed into ``_c0``..``_c47`` with the file's delimiter. Only
-    the matching branch runs, and the caller keeps the struct as its own
-    column so each line is parsed once."""
-    schema = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
-
-    def parse(sep: str) -> Column:
-        return F.from_csv(value, schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                                          "maxColumns": str(MAX_PARSED_COLUMNS),
-                                          "inputBufferSize": str(INPUT_BUFFER_CHARS)})
-
-    return F.when(delimiter == ";", parse(";")).when(delimiter == ",", parse(",")).otherwise(parse("\t"))
-
-
-def _as_array(struct_col: str) -> Column:
-    return F.array(*[F.col(struct_col)[f"_c{i}"] for i in range(MAX_FIELDS)])
-
-
-def _delimiter_of(line: Column) -> Column:
-    counts = [F.length(line) - F.length(F.replace(line, F.lit(d), F.lit(""))) for d in DELIMITERS]
-    semi, comma, tab = counts
-    return (F.when((comma > semi) & (comma > tab), F.lit(","))
-            .when((tab > semi) & (tab > comma), F.lit("\t")).otherwise(F.lit(";")))
-
-
-def _normalise(names: Column) -> Column:
-    return F.transform(names, lambda n: F.upper(F.trim(n)))
-
-
-def _file_layout(files: DataFrame, markers: Sequence[str], header: bool | None,
-                 mapping: Mapping[str, str] | None) -> DataFrame:
-    """Per file (``head``: its first row's cells): whether that row is a
-    header and, for each ERP column, its position among the header names
-    (through ``mapping`` for unknown names; 0 when absent). Runs on one row
-    per file, never per line."""
-    names = _normalise(F.col("head"))
-    if mapping:
-        lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k.strip().upper()),
-                                                                          F.lit(v.strip().upper()))])
-        names = F.transform(names, lambda n: F.coalesce(lookup[n], n))
-    known = F.array(*[F.lit(m) for m in (list(markers) + ([v.strip().upper() for v in mapping.values()]
-                                                          if mapping else []))])
-    targets = F.array(*[F.lit(name.upper()) for name in ERP_COLUMNS])
-    out = files.withColumn("_names", names)
-    if header is None:
-        has_header = F.coalesce(F.exists("_names", lambda n: F.coalesce(F.array_contains(known, n), F.lit(False))),
-                                F.lit(False))
-    else:
-        has_header = F.lit(header)
-    return (out.withColumn("_has_header", has_header)
-            .withColumn("_pos", F.transform(targets, lambda t: F.array_position(F.col("_names"), t).cast("int")))
-            .drop("_names", "head"))
+Rows = Iterator[tuple[int, list[str | None]]]
 
 
-def _assign(cells: DataFrame) -> DataFrame:
-    """Rows ``(path, line_no, cells, head_no, _has_header, _pos)`` to the ERP
-    schema: by header position, or by position in the row."""
-    data = cells.filter(~(F.col("_has_header") & (F.col("line_no") == F.col("head_no"))))
-    line_no = F.when(F.col("_has_header"), F.col("line_no") - F.col("head_no")).otherwise(
-        F.col("line_no") - F.col("head_no") + 1)
-    out = []
-    for i, name in enumerate(ERP_COLUMNS):
-        pos = F.col("_pos")[i]
-        by_name = F.when(pos > 0, F.try_element_at("cells", pos))
-        by_position = F.try_element_at("cells", F.lit(i + 1))
-        value = F.when(F.col("_has_header"), by_name).otherwise(by_position)
-        out.append(F.when(value != "", value).alias(name))
-    return data.select(*out, "path", line_no.cast("bigint").alias("line_no"))
+class MissingColumns(ValueError):
+    """Raised when a mapping lacks columns the cleaning needs."""
+
+
+class UnreadableFile(ValueError):
+    """A file that cannot be read in full."""
+
+
+def _delimiter_of(line: str) -> str:
+    """The most frequent delimiter of a line; ``;`` on ties."""
+    most = max(line.count(d) for d in DELIMITERS)
+    best = [d for d in DELIMITERS if line.count(d) == most]
+    return best[0] if len(best) == 1 else ";"
+
+
+def _text_rows(content: bytes, delimiter: str | None) -> Rows:
+    """Numbered rows of a plain or gzip-compressed text file, inflated as they
+    are read. Blank lines are dropped; numbering counts them."""
+    csv.field_size_limit(sys.maxsize)
+    raw = io.BytesIO(content)
+    stream = io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if content.startswith(_GZIP) else raw,
+                              encoding="utf-8-sig", errors="replace", newline="")
+    first = stream.readline()
+    for number, row in enumerate(csv.reader(chain([first], stream, [_END]),
+                                            delimiter=delimiter or _delimiter_of(first)), start=1):
+        if row and row != [_END]:
+            if row[-1].endswith(_END):
+                raise UnreadableFile("a quoted field is never closed")
+            yield number, row
+
+
+def _whole_text_rows(content: bytes, delimiter: str | None) -> Rows:
+    """As ``_text_rows``, after one pass that finds damage anywhere in the file."""
+    for _ in _text_rows(content, delimiter):
+        pass
+    return _text_rows(content, delimiter)
+
+
+def _rows(content: bytes, delimiter: str | None) -> Rows:
+    if content.startswith(_OLD_WORKBOOK):
+        raise UnreadableFile("a workbook in the format before .xlsx")
+    return sheet_rows(content) if content.startswith(_ZIP) else _whole_text_rows(content, delimiter)
+
+
+def _named_positions(names: list[str], mapping: Mapping[str, str]) -> list[int | None]:
+    """Where each ERP column stands among a header's names."""
+    renamed = [mapping.get(n, n) for n in names]
+    positions = [renamed.index(c.upper()) if c.upper() in renamed else None for c in ERP_COLUMNS]
+    if positions == [None] * len(positions):
+        raise UnreadableFile("the header holds no known column name")
+    return positions
+
+
+def _export_rows(content: bytes, delimiter: str | None, header: bool | None, mapping: Mapping[str, str]) -> Iterator:
+    """The 32 fields and the line number of each data row of one file."""
+    rows = _rows(content, delimiter)
+    head = next(rows, None)
+    if head is None:
+        raise UnreadableFile("no rows")
+    start, cells = head
+    names = [(c or "").strip().upper() for c in cells]
+    if header or (header is None and any(n in EXCEL_HEADER_MARKERS or n in mapping for n in names)):
+        positions = _named_positions(names, mapping)
+    else:
+        positions, rows, start = list(range(len(ERP_COLUMNS))), chain([head], rows), start - 1
+    for number, cells in rows:
+        width = len(cells)
+        yield [cells[p] or None if p is not None and p < width else None for p in positions], number - start
 
 
-def _with_sep(files: DataFrame, delimiter: str | None) -> DataFrame:
-    sep = _delimiter_of(F.col("first")) if delimiter is None else F.lit(delimiter)
-    out = files.withColumn("_sep", sep)
-    return out.withColumn("head", _as_array_of(_csv_struct(F.col("first"), F.col("_sep"))))
+def _batch(path: str, rows: list) -> pa.RecordBatch:
+    fields = [pa.array(column, pa.string()) for column in zip(*(fields for fields, _ in rows))]
+    return pa.RecordBatch.from_arrays(
+        [*fields, pa.array([path] * len(rows), pa.string()), pa.array([n for _, n in rows], pa.int64()),
+         pa.nulls(len(rows), pa.string())], names=list(OUTPUT_COLUMNS))
 
 
-def _as_array_of(struct: Column) -> Column:
-    return F.array(*[struct[f"_c{i}"] for i in range(MAX_FIELDS)])
+def _problem(path: str, error: Exception) -> pa.RecordBatch:
+    row = dict.fromkeys(OUTPUT_COLUMNS) | {"path": path, "problem": str(error) or type(error).__name__}
+    return pa.RecordBatch.from_arrays(
+        [pa.array([row[c]], pa.int64() if c == "line_no" else pa.string()) for c in OUTPUT_COLUMNS],
+        names=list(OUTPUT_COLUMNS))
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``_sep`` and the file layout columns to cells, parsing each
-    line once."""
-    parsed = lines.withColumn("_row", _csv_struct(F.col("value"), F.col("_sep")))
-    return parsed.select("path", "line_no", _as_array("_row").alias("cells"),
-                         F.lit(1).cast("bigint").alias("head_no"), "_has_header", "_pos")
+def _file_reader(delimiter: str | None, header: bool | None, mapping: Mapping[str, str] | None) -> Callable:
+    names = {k.strip().upper(): v.strip().upper() for k, v in (mapping or {}).items()}
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                path = path.as_py()
+                try:
+                    rows = _export_rows(content.as_py(), delimiter, header, names)
+                    block = list(islice(rows, BATCH_ROWS))
+                    if not block:
+                        raise UnreadableFile("no data rows")
+                    while block:
+                        yield _batch(path, block)
+                        block = list(islice(rows, BATCH_ROWS))
+                except (UnreadableFile, OSError, zlib.error, csv.Error, *WORKBOOK_ERRORS) as error:
+                    yield _problem(path, error)
 
-def _read_text(spark: SparkSession, paths, delimiter: str | None, header: bool | None,
-               mapping: Mapping[str, str] | None) -> DataFrame:
-    base, blocks = _text_parts(spark, paths)
-    blocks = _file_layout(_with_sep(blocks, delimiter), HEADER_MARKERS, header, mapping).drop("first")
-    return _assign(_parse_lines(_numbered(base, blocks)))
+    return read
 
 
-def _read_binary_text(spark: SparkSession, paths, glob: str | None, header: bool | None) -> DataFrame:
-    """Whole-file reads; each file's layout comes from a separate light read
-    of its first line (one row per file), so the full parse runs once."""
-    lines = binary_lines(spark, paths, glob)
-    files = _binary_files(spark, paths, glob).mapInPandas(_heads_of_files, "path string, first string")
-    layout = _file_layout(_with_sep(files, None), HEADER_MARKERS, header, None).drop("first")
-    return _assign(_parse_lines(lines.drop("first").join(layout, "path")))
+def _read(spark: SparkSession, paths: str | Sequence[str], delimiter: str | None = None, header: bool | None = None,
+          mapping: Mapping[str, str] | None = None, glob: str | None = None, nested: bool = False) -> DataFrame:
+    python_workers(spark)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", str(nested).lower())
+    if glob:
+        files = files.option("pathGlobFilter", glob)
+    return files.load(paths).select("path", "content").mapInArrow(
+        _file_reader(delimiter, header, mapping), OUTPUT_SCHEMA)
 
 
 def check_mapping(mapping: Mapping[str, str], required: Sequence[str] = REQUIRED_COLUMNS) -> None:
@@ -417,17 +171,15 @@ def check_mapping(mapping: Mapping[str, str], required: Sequence[str] = REQUIRED
         raise MissingColumns("the column mapping has no source for: " + ", ".join(missing))
 
 
-# Readers -------------------------------------------------------------------
-
 def read_erp_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Headerless ``;``-separated 32-field ERP exports."""
-    return _read_text(spark, paths, ";", header=False, mapping=None)
+    return _read(spark, paths, ";", header=False)
 
 
 def read_header_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Exports with a header line, whatever the delimiter (sniffed per file
+    """Exports with a header line, whatever the delimiter (found per file
     from the header), case or padding of the names."""
-    return _read_text(spark, paths, None, header=True, mapping=None)
+    return _read(spark, paths, header=True)
 
 
 def read_delimited_mapped(spark: SparkSession, paths: str | Sequence[str], mapping: Mapping[str, str],
@@ -436,25 +188,21 @@ def read_delimited_mapped(spark: SparkSession, paths: str | Sequence[str], mappi
     (file name to ERP name). Fails up front, naming them, when required
     columns have no source."""
     check_mapping(mapping)
-    return _read_text(spark, paths, delimiter, header=True, mapping=mapping)
+    return _read(spark, paths, delimiter, header=True, mapping=mapping)
 
 
 def read_gzip_csv(spark: SparkSession, paths: str | Sequence[str], glob: str | None = None) -> DataFrame:
     """Gzip-compressed exports in any CSV layout, with a ``.gz``/``.GZ``
-    suffix or none: compression is recognised by magic bytes. Each file's
-    layout (header or positional) and delimiter come from its first line."""
-    return _read_binary_text(spark, paths, glob, header=None)
+    suffix or none. Each file's layout (header or positional) and delimiter
+    come from its first line."""
+    return _read(spark, paths, glob=glob)
 
 
 def read_excel(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """First sheets of ``.xlsx`` exports. A first row holding a known name is
     a header; otherwise cells are named by position, and cells beyond the
-    32nd (``extra_0``, ...) are dropped."""
-    cells = excel_cells(spark, paths).drop("head", "head_no")
-    heads = _binary_files(spark, paths, EXCEL_GLOB).mapInPandas(
-        _heads_of_workbooks, "path string, head array<string>, head_no long")
-    layout = _file_layout(heads, EXCEL_HEADER_MARKERS, None, None)
-    return _assign(cells.join(layout, "path"))
+    32nd are extra columns, which are left out."""
+    return _read(spark, paths, glob=EXCEL_GLOB)
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:
@@ -466,31 +214,10 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     return out
 
 
-#: Suffixes of plain-text exports, in any case; anything else without a known
-#: suffix is read as bytes so that gzip is recognised by its magic bytes.
-TEXT_SUFFIXES = (".csv", ".txt", ".tsv")
-
-
 def read_exports(spark: SparkSession, folder: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """Every export in ``folder`` (recursively), whatever its format, in the
-    one ERP schema: text files with their own delimiter and header (or
-    positional columns), gzip files with any suffix, and workbooks. Files
-    without a known suffix are sniffed by their magic bytes."""
+    """Every file in ``folder`` (recursively), whatever its format or name, in
+    the one ERP schema. ``mapping`` renames the columns of files with unknown
+    names, compressed ones and workbooks included."""
     if mapping:
         check_mapping(mapping)
-    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
-    lowered = [(p, p.lower()) for p in names]
-    parts = []
-    text = [p for p, low in lowered if low.endswith(TEXT_SUFFIXES)]
-    if text:
-        parts.append(_read_text(spark, text, None, header=None, mapping=mapping))
-    gz_or_unknown = [p for p, low in lowered
-                     if low.endswith(".gz") or not low.endswith((*TEXT_SUFFIXES, ".xlsx", ".xls"))]
-    if gz_or_unknown:
-        parts.append(_read_binary_text(spark, gz_or_unknown, None, header=None))
-    workbooks = [p for p, low in lowered if low.endswith(".xlsx")]
-    if workbooks:
-        parts.append(read_excel(spark, workbooks))
-    if not parts:
-        raise FileNotFoundError(f"no export files under {folder}")
-    return union_batches(*parts)
+    return _read(spark, folder, mapping=mapping, nested=True)
