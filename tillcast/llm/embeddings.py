@@ -1,14 +1,16 @@
 """Near-duplicate embeddings by small-world graphs.
 
 Different vectors are spread over shards, each with a graph of its own. Every
-vector is looked up in every shard. A shard widens its search until links of
-a sample, counted by brute force, are found. Links connect vectors to
-families, within which all cosines are computed exactly.
+vector is looked up in every shard, ever wider until its worst hit is no link
+any more. A shard starts wider if links of a sample, counted by brute force,
+are missed. Links connect vectors to families, within which all cosines are
+computed exactly.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ SHARD_ROWS, LEAST_SHARDS, QUERY_ROWS = 200_000, 8, 50_000
 #: Width of the first search, and vectors in an audit.
 BEAM, AUDITED = 12, 256
 
-#: Vectors of a family compared at once.
-BLOCK_ROWS = 2048
+#: Vectors of a family compared at once, and vectors compared with a whole shard at once.
+BLOCK_ROWS, SCANNED = 2048, 128
 
 
 def usable(vector: Column) -> Column:
@@ -46,18 +48,33 @@ def _unit(column: pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _hits(graph: Graph, queries: np.ndarray, beam: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of a query and a node with at least the given cosine, in
+    parts. A query whose hits fill its search is searched again twice as wide,
+    and compared with every node once that costs less."""
+    left = np.arange(len(queries))
+    while len(left) and beam * beam < len(graph.vectors):
+        nodes, likeness = graph.search(queries[left], beam)
+        full = likeness[:, -1] >= cosine
+        query, slot = np.nonzero((likeness >= cosine) & ~full[:, None])
+        yield left[query], nodes[query, slot]
+        left, beam = left[full], beam * 2
+    for at in range(0, len(left), SCANNED):
+        part = left[at:at + SCANNED]
+        query, node = np.nonzero(queries[part] @ graph.vectors.T >= cosine)
+        yield part[query], node
+
+
 def _build(group: pa.Table, cosine: float, recall: float) -> pa.Table:
     """A shard's graph, and how wide a search has to be."""
     ids = np.asarray(group["id"])
     order = np.argsort(ids)[np.random.default_rng(1).permutation(len(ids))]
     vectors = _unit(group["vector"])[order]
     graph, beam = Graph(vectors), BEAM
-    audited = graph.vectors[:AUDITED]
-    true = (audited @ graph.vectors.T >= cosine).sum(axis=1)
-    while beam < len(vectors):
-        found = (graph.search(audited, beam)[1] >= cosine).sum(axis=1)
-        if found.sum() >= recall * np.minimum(true, beam).sum():
-            break
+    audited = np.random.default_rng(2).permutation(len(vectors))[:AUDITED]
+    links = lambda parts: sum(int((audited[query] != node).sum()) for query, node in parts)
+    true = links(_hits(graph, graph.vectors[audited], len(vectors), cosine))
+    while beam * beam < len(vectors) and links(_hits(graph, graph.vectors[audited], beam, cosine)) < recall * true:
         beam *= 2
     return pa.table([group["width"][:1], group["shard"][:1], pa.array([ids[order].tobytes()], pa.binary()),
                      pa.array([graph.to_bytes()], pa.binary()), pa.array([beam], pa.int32())],
@@ -68,10 +85,10 @@ def _look_up(queries: pa.Table, index: pa.Table, cosine: float) -> pa.Table:
     if not len(queries) or not len(index):
         return pa.table([pa.array([], pa.int64())] * 2, names=["a", "b"])
     ids = np.frombuffer(index["ids"][0].as_py(), np.int64)
-    nodes, likeness = Graph.from_bytes(index["graph"][0].as_py()).search(
-        _unit(queries["vector"]).astype(np.float32), index["beam"][0].as_py())
-    query, slot = np.nonzero(likeness >= cosine - 1e-5)
-    a, b = spanning(np.asarray(queries["id"])[query], ids[nodes[query, slot]])
+    asked, graph = np.asarray(queries["id"]), Graph.from_bytes(index["graph"][0].as_py())
+    parts = [spanning(asked[query], ids[node]) for query, node in _hits(
+        graph, _unit(queries["vector"]).astype(np.float32), index["beam"][0].as_py(), cosine - 1e-5)]
+    a, b = spanning(*(np.concatenate(ends) for ends in zip(*parts)))
     return pa.table([a, b], names=["a", "b"])
 
 
