@@ -35,3 +35,14 @@ def test_template_of_host_is_removed(spark):
     assert got[90] == "Our site\nonly first\nonly second\nAll yours"
     assert got[91] == got[92] == "" and len(got) == 15
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_copies_of_one_article_keep_it(spark):
+    page = "<div id=top>Our site</div><h1>{1}</h1><div id=text><p>{0} begins here.</p><p>{0} ends here.</p></div><p>{2}</p>"
+    rows = [(i, "http://copies.org/x", page.format("The same long story", "Title", f"{i} views")) for i in range(20)]
+    rows += [(100 + i, "http://named.org/x", "<p>A fixed line far longer than the article.</p><article><p>Fixed</p><h2>"
+              f"Story number {i}</h2></article>") for i in range(20)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(df).collect()}
+    assert got[4] == "Our site\nTitle\nThe same long story begins here.\nThe same long story ends here.\n4 views"
+    assert got[104] == "Story number 4"

@@ -2,7 +2,9 @@
 
 Pages of one host share a template. Their block trees are aligned by simple
 tree matching; nodes whose text stays the same from page to page belong to
-the template, varying slots hold content. What markup itself names as
+the template, varying slots hold content. Only pages that differ in most of
+their text are compared, so that an article served in many copies is not taken
+for template; a host whose fixed text outweighs what varies keeps it. What markup itself names as
 furniture (menus, footers, forms, adverts, comments) is never content.
 """
 
@@ -117,11 +119,12 @@ def parse(html: str) -> Node:
 class Slot:
     """What tree matching compares: a node, or a run of alike leaves as one."""
 
-    __slots__ = ("label", "children", "text", "blocks", "article")
+    __slots__ = ("label", "children", "text", "blocks", "article", "size")
 
     def __init__(self, label: str, path: int, blocks: list[str], children: list[Slot], article: bool):
         self.label, self.blocks, self.children, self.article = label, blocks, children, article
         content = "\n".join([*blocks, *(str(child.text) for child in children)])
+        self.size = sum(map(len, blocks))
         self.text = xxhash.xxh64_intdigest(content.encode("utf-8", "replace"), path) >> 1
 
 
@@ -207,6 +210,32 @@ def _trees(piece: Piece) -> list[list[bytes]]:
     return [[pickle.dumps(_outline(slots(parse(raw.decode())))) for raw in piece.texts()]]
 
 
+def _content(found: list[Slot], marked: bool = False) -> tuple[int, set[int]]:
+    """Characters in all slots, or only in those inside an article, and the
+    hashes of these slots."""
+    size, texts = 0, set()
+    for slot in found:
+        inside = not marked or slot.article
+        if inside and slot.blocks:
+            size += slot.size
+            texts.add(slot.text)
+        below, more = _content(slot.children, not inside)
+        size += below
+        texts |= more
+    return size, texts
+
+
+def _differ(a: list[Slot], b: list[Slot], pairs: list[tuple[Slot, Slot]]) -> bool:
+    """Whether most of what two pages say differs. Where markup names an
+    article in both, only what is inside counts. Copies of one article differ
+    in little, such as a date, and tell nothing about the template."""
+    (size, texts), (other, _) = _content(a, True), _content(b, True)
+    if not size or not other:
+        (size, texts), (other, _) = _content(a), _content(b)
+    same = sum(x.size for x, y in pairs if x.text == y.text and x.text in texts)
+    return 4 * same <= size + other
+
+
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Align each page with the page of its host seen before it."""
     last: dict[str, list[Slot]] = {}
@@ -218,10 +247,12 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             before = last.get(host)
             if before and [s.text for s in before] != [s.text for s in tree]:
-                counts[host, 0] = counts.get((host, 0), 0) + 1
-                for x, y in match(before, tree)[1]:
-                    if x.text == y.text and x.blocks:
-                        counts[host, x.text] = counts.get((host, x.text), 0) + 1
+                pairs = match(before, tree)[1]
+                if _differ(before, tree, pairs):
+                    counts[host, 0] = counts.get((host, 0), 0) + 1
+                    for x, y in pairs:
+                        if x.text == y.text and x.blocks:
+                            counts[host, x.text] = counts.get((host, x.text), 0) + 1
             if len(last) > 10_000:
                 last.clear()
             last[host] = tree
