@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tillcast.llm.html import extract_text, main_text, match, parse, slots
+from pyspark.sql import functions as F
+
+from tillcast.llm.html import extract_text, host_templates, main_text, match, parse, slots
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">A</a></li></ul></nav><!-- <p>no</p> --><div class="ad">Buy</div>
@@ -46,3 +48,16 @@ def test_copies_of_one_article_keep_it(spark):
     got = {r.page_id: r.text for r in extract_text(df).collect()}
     assert got[4] == "Our site\nTitle\nThe same long story begins here.\nThe same long story ends here.\n4 views"
     assert got[104] == "Story number 4"
+
+
+def test_every_one_of_many_hosts_gets_a_template(spark):
+    hosts = 10_500
+    pages = spark.range(0, 6 * hosts, numPartitions=1).select(
+        F.format_string("http://h%d.org/", F.col("id") % hosts).alias("url"),
+        F.format_string("<h1>Our site</h1><p>This is story number %d</p>", "id").alias("html"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # all hosts meet in one task
+    try:
+        assert host_templates(pages).where("size(template) = 1").count() == hosts
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -237,25 +237,23 @@ def _differ(a: list[Slot], b: list[Slot], pairs: list[tuple[Slot, Slot]]) -> boo
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align each page with the page of its host seen before it."""
-    last: dict[str, list[Slot]] = {}
+    """Align each page with the one before it, if both are of one host. Pages
+    arrive sorted by host."""
+    last, before = None, []
     for batch in batches:
         counts: dict[tuple[str, int], int] = {}
         for host, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             tree = pickle.loads(packed)
             if not tree:
                 continue
-            before = last.get(host)
-            if before and [s.text for s in before] != [s.text for s in tree]:
+            if host == last and [s.text for s in before] != [s.text for s in tree]:
                 pairs = match(before, tree)[1]
                 if _differ(before, tree, pairs):
                     counts[host, 0] = counts.get((host, 0), 0) + 1
                     for x, y in pairs:
                         if x.text == y.text and x.blocks:
                             counts[host, x.text] = counts.get((host, x.text), 0) + 1
-            if len(last) > 10_000:
-                last.clear()
-            last[host] = tree
+            last, before = host, tree
         yield pa.RecordBatch.from_arrays(
             [pa.array([h for h, _ in counts], pa.string()), pa.array([n for _, n in counts], pa.int64()),
              pa.array(list(counts.values()), pa.int64())], names=["host", "node", "same"])
@@ -273,7 +271,7 @@ def host_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     shares = hosted.groupBy("host").agg(F.ceil(F.count("*") / HOST_PAGES).alias("_shares"))
     trees = with_text_columns(hosted, "html", _trees, "tree binary", keep_text=False)
     dealt = (trees.join(shares, "host").withColumn("_share", F.floor(F.rand(7) * F.col("_shares")))
-             .repartition("host", "_share").select("host", "tree"))
+             .repartition("host", "_share").select("host", "tree").sortWithinPartitions("host"))
     counted = (dealt.mapInArrow(_votes, "host string, node bigint, same bigint")
                .groupBy("host", "node").agg(F.sum("same").alias("same")))
     compared = counted.where("node = 0").select("host", F.col("same").alias("compared"))
