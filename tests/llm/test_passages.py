@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
+from tillcast.llm import passages
 from tillcast.llm.passages import remove_repeated_passages
 from tillcast.llm.suffixes import suffix_array
+from tillcast.llm.texts import pieces
 
 
 def test_suffix_array():
@@ -60,3 +64,26 @@ def test_odd_tables(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, n_spans long")
     got = sorted((r.doc_id or 99, r.text) for r in remove_repeated_passages(df, as_text=True).collect())
     assert [d for d, _ in got] == [7, 7, 8, 99] and got[3][1] == "" and got[2][1] == "a"
+
+
+def test_common_phrase_does_not_gather_its_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SAMPLED", 1.0)
+    pick = random.Random(8)
+    noise = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    phrase, footer, copied = noise(60), noise(130), noise(90)
+    rows = [(i, noise(150) + (copied if i % 10 == 0 else "") + phrase + noise(150) + (footer if i % 2 else ""))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    common = passages.common_pieces(df, "text", 100)
+    piece = next(pieces(pa.array([t for _, t in rows])))
+
+    def most_different(common):
+        """Different strings around one anchor, at most."""
+        areas, around = passages.Areas(piece, 100, common), {}
+        for code, start, count in zip(areas.code.tolist(), areas.start.tolist(), areas.count.tolist()):
+            around.setdefault(code, set()).add(piece.data[start:start + count + 99].tobytes())
+        return max(map(len, around.values()))
+
+    assert most_different(common[:0]) > 250 and most_different(common) < 40
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(df).collect()}
+    assert got == expected(rows, 100)

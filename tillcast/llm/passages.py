@@ -2,7 +2,9 @@
 
 Every string of the given length holds an anchor: the short piece with the
 smallest hash. Equal strings have equal anchors, so anchors deal them to
-buckets. Anchors that occur once in the corpus are dropped first. The strings
+buckets. Pieces that are common in a sample of the corpus are anchors only of
+strings without any other, so that a phrase in very many texts does not draw
+all that surrounds it into one bucket. Anchors that occur once in the corpus are dropped first. The strings
 around the others meet in their bucket as sequences of blocks counted from
 the anchor; a suffix array brings equal sequences together, and what they
 share is then compared byte by byte through rolling hashes.
@@ -30,6 +32,9 @@ LENGTH = 100
 #: Bytes of an anchor and of a block.
 ANCHOR, BLOCK = 32, 8
 
+#: Share of the texts sampled for common pieces, and how often one occurs there at least.
+SAMPLED, COMMON = 1 / 512, 32
+
 #: Text that feeds one bucket of anchors, in bytes.
 BUCKET_BYTES = 8 << 20
 
@@ -37,11 +42,35 @@ _AREAS = ("bucket int, known boolean, ids binary, starts binary, lengths binary,
           "texts binary")
 
 
+def common_pieces(texts: DataFrame, text: str, length: int) -> np.ndarray:
+    """Hashes of pieces that are common in a sample of the texts. Which ones
+    are found decides how evenly buckets fill, never what is repeated."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch.column(0)):
+                code, times = np.unique(Rolling(BYTE_VALUES[piece.data]).windows(min(ANCHOR, length)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(times)], names=["code", "times"])
+
+    found = (texts.select(text).sample(SAMPLED, seed=1).mapInArrow(count, "code bigint, times bigint")
+             .groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON).select("code").collect())
+    return np.array([r.code for r in found], np.int64).view(np.uint64)
+
+
+def _among(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which codes are common; a table of their last bits rules most out."""
+    last = np.uint64((1 << 20) - 1)
+    table = np.zeros(1 << 20, bool)
+    table[common & last] = True
+    found = table[codes & last]
+    found[found] = np.isin(codes[found], common)
+    return found
+
+
 class Areas:
     """The strings of ``length`` bytes in a piece, as runs that share an
     anchor: row, first start, number of strings, place and hash of the anchor."""
 
-    def __init__(self, piece: Piece, length: int):
+    def __init__(self, piece: Piece, length: int, common: np.ndarray):
         self.bytes = Rolling(BYTE_VALUES[piece.data])
         n, size = len(piece.data) - length + 1, min(ANCHOR, length)
         self.row = self.start = self.count = self.at = np.zeros(0, np.int64)
@@ -51,6 +80,9 @@ class Areas:
         hashes = self.bytes.windows(size)
         bits = np.uint64(max(23, len(hashes).bit_length()))
         ranked = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
+        if len(common):
+            top = np.uint64(1 << 63)
+            ranked = np.where(_among(hashes, common), ranked | top, ranked & ~top)
         anchor = (least_in_window(ranked, length - size + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         text = np.repeat(np.arange(len(piece), dtype=np.int32), np.diff(piece.offsets))
         inside = text[:n] == text[length - 1:]
@@ -62,11 +94,12 @@ class Areas:
         self.code = hashes[self.at]
 
 
-def _pack_anchors(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _pack_anchors(batches: Iterator[pa.RecordBatch], length: int, buckets: int,
+                  common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = np.asarray(batch.column(0))
         for piece in pieces(batch.column(1)):
-            found = Areas(piece, length)
+            found = Areas(piece, length, common)
             if not len(found.at):
                 continue
             # Anchors that repeat within the piece are known to; the first stands for them elsewhere.
@@ -95,12 +128,13 @@ def _first_of_each(doc: np.ndarray, start: np.ndarray, code: np.ndarray) -> np.n
     return first
 
 
-def _pack_areas(batches: Iterator[pa.RecordBatch], text: str, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _pack_areas(batches: Iterator[pa.RecordBatch], text: str, length: int, buckets: int,
+                common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts, spans = (batch.column(batch.schema.get_field_index(c)) for c in ("_id", text, "_spans"))
         ids = np.asarray(ids)
         for piece in pieces(texts):
-            found = Areas(piece, length)
+            found = Areas(piece, length, common)
             row, anchor, _ = flat_spans(spans.slice(piece.first, len(piece)))
             use = np.isin(found.at, piece.offsets[row] + anchor)
             start, count, code = found.start[use], found.count[use], found.code[use]
@@ -193,11 +227,11 @@ def repeated_passages(keyed: DataFrame, text: str = "text", length: int = LENGTH
     """Byte spans (id, start, stop) covered by strings of ``length`` bytes
     that also start earlier: in a smaller ``_id``, or before in the same text."""
     python_workers(keyed.sparkSession)
-    buckets = bucket_count(keyed, text, BUCKET_BYTES)
-    anchors = (keyed.select("_id", text).mapInArrow(lambda batches: _pack_anchors(batches, length, buckets), PACKED)
+    buckets, common = bucket_count(keyed, text, BUCKET_BYTES), common_pieces(keyed, text, length)
+    anchors = (keyed.select("_id", text).mapInArrow(lambda batches: _pack_anchors(batches, length, buckets, common), PACKED)
                .groupBy("bucket").applyInArrow(_repeated_anchors, SPANS))
     areas = join_spans(keyed, anchors, "inner").mapInArrow(
-        lambda batches: _pack_areas(batches, text, length, buckets), _AREAS)
+        lambda batches: _pack_areas(batches, text, length, buckets, common), _AREAS)
     return areas.groupBy("bucket").applyInArrow(lambda group: _repeated_passages(group, length), SPANS)
 
 
