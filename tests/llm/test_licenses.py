@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tillcast.llm.licenses import license_digest, scan_licenses
+import re
+
+from tillcast.llm.license_rules import RULES
+from tillcast.llm.licenses import detect, license_digest, parse_rules, scan_licenses
 
 
 def test_scan(spark):
@@ -16,3 +19,23 @@ def test_scan(spark):
     spans = {r.doc_id: [(d.label, d.start, d.stop) for d in r.detections] for r in scan_licenses(df).collect()}
     assert spans[5] == [("mit", 0, 5)] and spans[1] == [("gpl-3.0", 0, 6)]
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def wordings(pattern):
+    """All texts that a rule's pattern stands for, with ~ for any characters and
+    digits of a range, and repeated letters once."""
+    pattern = re.sub(r"(\.|\[\d-\d\])(\{[\d,]+\}\??)?", "~", pattern).replace("+", "")
+    pattern = re.sub(r"\[(\w+)\]", lambda m: f"({'|'.join(m[1])})", pattern)
+    pattern = re.sub(r"([^()|?])\?", r"(\1)?", pattern)
+    if inner := re.search(r"\(([^()]*)\)(\??)", pattern):
+        options = inner[1].split("|") + [""] * bool(inner[2])
+        return [w for o in options for w in wordings(pattern[:inner.start()] + o + pattern[inner.end():])]
+    assert re.fullmatch(r"[\w ~|]+", pattern), pattern
+    return pattern.split("|")
+
+
+def test_every_wording_holds_its_keyword():
+    rules = parse_rules(RULES)
+    assert [(r.pattern, w) for r in rules for w in wordings(r.pattern) if r.keyword not in w] == []
+    for text, label in {"for academic use only": "non-commercial", "psf license": "python-2.0"}.items():
+        assert [rule.label for _, _, rule in detect(f" {text} ".encode(), rules)] == [label]

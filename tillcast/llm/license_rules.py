@@ -115,7 +115,8 @@ libpng | 2 | libpng | libpng license( version 2)?
 openssl | 3 | openssl | spdx license identifier openssl
 openssl | 2 | openssl | openssl license
 python-2.0 | 3 | python | spdx license identifier python 2 0
-python-2.0 | 2 | python | (python software foundation|psf) license( version 2)?
+python-2.0 | 2 | python | python software foundation license( version 2)?
+python-2.0 | 2 | psf | psf license( version 2)?
 php-3.01 | 3 | php | spdx license identifier php 3 01
 php-3.01 | 2 | php | php license( version 3 01)?
 ruby | 3 | ruby | spdx license identifier ruby
@@ -219,7 +220,8 @@ proprietary | 3 | written permission | (no part of this .{1,80}?|may not be repr
 proprietary | 2 | end user | end user license agreement
 non-commercial | 2 | non commercial | (for )?non commercial (use|purposes) only
 non-commercial | 2 | noncommercial | (for )?noncommercial (use|purposes) only
-non-commercial | 2 | research | for (academic|research)( and (academic|research))? (use|purposes) only
+non-commercial | 2 | research | for research( and (academic|research))? (use|purposes) only
+non-commercial | 2 | academic | for academic( and (academic|research))? (use|purposes) only
 no-derivatives | 1 | derivative | no derivative works( are)?( allowed| permitted)?
 reserved | 2 | reserved | all rights (are )?reserved( by .{1,40}? )?
 reserved | 2 | reservados | todos los derechos reservados
