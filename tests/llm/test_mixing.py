@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from tillcast.llm.jobs import mix_documents
 from tillcast.llm.mixing import leaf_budgets, mix_sources
 
 
@@ -46,3 +47,9 @@ def test_odd_tables(spark):
     assert mix_sources(empty, {"source": F.col("source")}, {}).count() == 0
     rows = spark.createDataFrame([(None, None, None), (1, "a", ""), (1, "a", "x y")], "doc_id long, source string, text string")
     assert mix_sources(rows, {"source": F.col("source")}, {}, share=1.0, most_epochs=1).count() == 3
+
+
+def test_stored_documents_are_mixed_to_their_full_number_of_tokens(spark):
+    rows = [(i, f"src{i % 20}", ["en", "de", "fr", "es"][i // 20 % 4], "w " * 5) for i in range(4000)]
+    mixed = mix_documents(spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"))
+    assert 0.95 * 4000 < mixed.count() <= 4000

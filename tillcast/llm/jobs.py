@@ -97,13 +97,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """Documents picked, and repeated by epoch, to meet the target weights."""
+    """Documents picked, and repeated by epoch, to meet the target weights with
+    as many tokens as there are."""
     number = F.expr("try_cast(regexp_extract(source, '^src([0-9]+)$', 1) AS int)")
     domain = F.lit("other")
     for name, numbers in DOMAINS.items():
         domain = F.when(number.between(numbers.start, numbers.stop - 1), name).otherwise(domain)
     levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.mix_sources(documents, levels, TARGETS)
+    return mixing.mix_sources(documents, levels, TARGETS, share=1.0)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def deal(nodes: DataFrame, parents: Sequence[str], budget: str = "budget") -> Da
              .withColumn("_level", F.try_divide(
                  F.col(budget) - F.coalesce(F.sum("supply").over(before), F.lit(0.0)), F.sum("weight").over(rest)))
              .withColumn("_full", fill <= F.col("_level"))
-             .withColumn("_level", F.min(F.when(~F.col("_full"), F.struct(fill.alias("f"), "_level"))).over(group)["_level"]))
+             .withColumn("_level", F.min(F.when(~F.col("_full"), F.struct(fill.alias("f"), "_name", "_level"))).over(group)["_level"]))
     return (dealt.withColumn(budget, F.when(F.col("weight") <= 0, 0.0).when(F.col("_full"), F.col("supply"))
                              .otherwise(F.greatest(F.lit(0.0), F.least("supply", F.col("weight") * F.col("_level")))))
             .drop("_level", "_full"))
