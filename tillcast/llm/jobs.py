@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import embeddings, html, jaccard, licenses, mixing, passages, quality, tokens, urls, windows
+from tillcast.llm import embeddings, html, jaccard, licenses, mixing, passages, quality, ranking, tokens, urls, windows
 from tillcast.sources.tables import load
 
 #: The vocabulary that texts are encoded with, in the folder TOKENIZER_DIR.
@@ -111,3 +111,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that a training run with the target weights reads."""
     return (mix_documents(load(spark, data_dir, "documents"))
             .select("doc_id", "lang", "source", "epoch", mixing.word_count().alias("n_tokens")))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return ranking.rank_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
