@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import embeddings, html, jaccard, licenses, mixing, passages, quality, ranking, tokens, urls, windows
+from tillcast.llm import embeddings, html, jaccard, licenses, mixing, passages, quality, ranking, tokens, urls, whitening, windows
 from tillcast.sources.tables import load
 
 #: The vocabulary that texts are encoded with, in the folder TOKENIZER_DIR.
@@ -116,3 +116,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best documents for each benchmark item."""
     return ranking.rank_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's places along the eight directions of most variance."""
+    return whitening.whiten(load(spark, data_dir, "embeddings"))
