@@ -47,6 +47,25 @@ def test_matches_all_pairs(spark, rows_at_once):
     assert sum(got[d] == want[d] for d in want) >= 0.98 * len(want)
 
 
+def test_crowded_bucket(spark):
+    """Every text holds one passage, and most are copies of one text."""
+    pick = random.Random(5)
+    shared = [f"s{i}" for i in range(30)]
+    rows = []
+    for base in range(60):
+        own = [f"w{pick.randrange(9000)}" for _ in range(60)]
+        for _ in range(40 if base == 0 else 2):
+            copy = list(own)
+            copy[pick.randrange(60)] = f"x{pick.randrange(9999)}"
+            rows.append((len(rows), " ".join(shared + copy)))
+    pick.shuffle(rows)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.id: r.n_links for r in near_duplicates(df, bucket_rows=16, block_rows=32).collect()}
+    want = expected(rows)
+    assert all(got[d] <= want[d][1] for d in want)
+    assert sum(got.values()) >= 0.99 * sum(links for _, links in want.values())
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +10,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(links: DataFrame) -> DataFrame:
+#: Links that one task may hold.
+TASK_LINKS = 1 << 20
+
+
+def _contract(batches: Iterator[pa.RecordBatch], most: int, names: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's links by at most one for each id, to the smallest it reaches."""
+    def links(parts: list) -> tuple[np.ndarray, np.ndarray]:
+        return spanning(*(np.concatenate(ends) for ends in zip(*parts)))
+
+    parts, held, none = [], 0, np.zeros(0, np.int64)
+    for batch in batches:
+        parts.append([np.asarray(batch.column(i)) for i in (0, 1)])
+        held += batch.num_rows
+        if held > 2 * most:
+            parts = [links(parts)]
+            held = len(parts[0][0])
+            if held > most:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in parts[0]], names=names)
+                parts, held = [], 0
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (links(parts) if parts else (none, none))], names=names)
+
+
+def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """For every id in ``links`` (columns a, b) the smallest id that it is
     connected with, as (id, component).
 
-    Each round links the larger neighbours of every node, then the smaller
-    ones, to the smallest; paths shorten by a constant factor until only
-    stars are left. Rounds are cut off by checkpoints.
+    Each partition first reduces its links to a forest. If one task can hold
+    what is left, it joins the forests. Else each round links the larger
+    neighbours of every node, then the smaller ones, to the smallest; paths
+    shorten by a constant factor until only stars are left. Rounds are cut off
+    by checkpoints.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    before = None
+    forest = (links.select("a", "b").where("a != b")
+              .mapInArrow(lambda b: _contract(b, task_links, ("a", "b")), "a bigint, b bigint").checkpoint())
+    if forest.count() <= task_links:
+        stars = forest.coalesce(1).mapInArrow(lambda b: _contract(b, 2 * task_links, ("a", "b")), "a bigint, b bigint").checkpoint()
+    else:
+        stars = _stars(forest)
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """Links (a, b) from each id to the smallest it is connected with, found in rounds."""
+    edges, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint(), None
     while True:
         state = edges.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))).first()
         if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+            return edges
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))

@@ -2,9 +2,10 @@
 
 Candidates come from chosen paths: a text's set is split, level by level, on
 sampled members that it shares with others (read off a min-wise sketch).
-Small buckets are compared by brute force; of crowded ones only one text of
-each group goes on to the next level. The whole is repeated until pairs at
-the threshold are found with the wanted probability. Every pair within a
+Small buckets are compared by brute force; crowded ones in parts, after which
+their members go on to smaller buckets, one standing for those very like it.
+The whole is repeated until pairs at the threshold are found with the wanted
+probability, even if one more member splits their bucket. Every pair within a
 family of candidates is then counted exactly, block against block.
 """
 
@@ -32,6 +33,9 @@ SKETCH, FIRST_STEP = 64, 2
 #: Sketches that agree in this share belong to one family of candidates.
 RELATED = 0.55
 
+#: Of sketches that agree in this share, one stands for the others in further buckets.
+ALIKE = 0.75
+
 #: Texts compared at once: sketches in a bucket, and exact sets of a family.
 BUCKET_ROWS, BLOCK_ROWS = 1024, 2048
 
@@ -99,42 +103,72 @@ def _first_buckets(batches: Iterator[pa.RecordBatch], repeats: int) -> Iterator[
 
 
 def _compare(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Link related sketches of each bucket. Rows arrive sorted by bucket; one
-    of each group of a bucket that may go on elsewhere passes to the next level."""
-    def judge(key: int, ids: list, texts: list, crowded: bool) -> tuple[list, list]:
+    """Link related sketches of each group, which arrives sorted by bucket and part.
+
+    Members of a crowded bucket also go on to smaller ones, but for those very
+    like another that does. Where ``crowded`` is unknown, groups end after
+    ``most`` rows or with the partition, and meet again under the same key.
+    """
+    def judge(key: int, ids: list, texts: list, crowded: bool | None) -> list:
         sketch = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, SKETCH)
         same = np.zeros((len(ids), len(ids)), np.uint8)
         for column in sketch.T:
             same += column[:, None] == column
         root = label(same >= RELATED * SKETCH)
-        links = [(ids[i], ids[r], None, None) for i, r in enumerate(root.tolist()) if i != r]
-        if not crowded:
-            return links, []
-        heads = np.flatnonzero(root == np.arange(len(ids)))
-        at = int(mix(np.array([key & (1 << 63) - 1], np.uint64))[0] % SKETCH)
-        deeper = mix(np.full(len(heads), key & (1 << 63) - 1, np.uint64) + sketch[heads, at] + np.uint64(1)).view(np.int64)
-        return links, [(ids[h], None, k, texts[h]) for h, k in zip(heads.tolist(), deeper.tolist())]
+        rows = [(ids[i], ids[r], None, None) for i, r in enumerate(root.tolist()) if i != r]
+        if crowded is False:
+            return rows
+        left, heads = np.ones(len(ids), bool), []
+        for i in range(len(ids)):
+            if left[i]:
+                heads.append(i)
+                left &= same[i] < ALIKE * SKETCH
+        keys = np.full(len(heads), key)
+        if crowded:
+            seed = keys.view(np.uint64)
+            keys = mix(seed + sketch[heads, int(mix(seed[:1])[0] % SKETCH)] + np.uint64(1)).view(np.int64)
+        return rows + [(ids[h], None, k, texts[h]) for h, k in zip(heads, keys.tolist())]
 
     def table(rows: list) -> pa.RecordBatch:
         columns = zip(*rows) if rows else [[]] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                           names=["a", "b", "bucket", "sketch"])
 
-    key, ids, texts, crowded, out = None, [], [], True, []
+    group, ids, texts, cut, out = None, [], [], True, []
     for batch in batches:
-        for bucket, i, sketch in zip(*(c.to_pylist() for c in batch.columns)):
-            if bucket != key or len(ids) == most:
-                if len(ids) > 1 or crowded and ids:
-                    for rows in judge(key, ids, texts, crowded or bucket == key):
-                        out += rows
-                crowded, key, ids, texts = bucket == key, bucket, [], []
+        for bucket, part, crowded, i, sketch in zip(*(c.to_pylist() for c in batch.columns)):
+            if (bucket, part, crowded) != group or crowded is None and len(ids) == most:
+                cut |= (bucket, part, crowded) == group
+                if ids and (len(ids) > 1 or cut or group[2]):
+                    out += judge(group[0], ids, texts, group[2] if group[2] is not None or cut else False)
+                cut = (bucket, part, crowded) == group
+                group, ids, texts = (bucket, part, crowded), [], []
             ids.append(i), texts.append(sketch)
         yield table(out)
         out = []
-    if ids:  # the next partition may hold more of the last bucket
-        for rows in judge(key, ids, texts, True):
-            out += rows
-    yield table(out)
+    if ids:
+        yield table(judge(group[0], ids, texts, group[2]))
+
+
+def _related(rows: DataFrame, most: int) -> DataFrame:
+    """Links (a, b) between related sketches that share a bucket."""
+    shape = "a bigint, b bigint, bucket bigint, sketch binary"
+    dealt = (rows.select("bucket", F.lit(0).alias("part"), F.lit(None).cast("boolean").alias("crowded"), "id", "sketch")
+             .repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id"))
+    links = None
+    while True:
+        judged = dealt.mapInArrow(lambda b: _compare(b, most), shape).checkpoint()
+        found = judged.where("bucket IS NULL").select("a", "b")
+        links = found if links is None else links.unionByName(found)
+        rows = judged.where("bucket IS NOT NULL").select("bucket", F.col("a").alias("id"), "sketch")
+        if rows.isEmpty():
+            return links
+        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        parts = F.ceil(F.col("size") / most)
+        dealt = (rows.join(sizes, "bucket")
+                 .select("bucket", F.pmod(F.xxhash64("id", "bucket"), parts).cast("int").alias("part"),
+                         (parts > 1).alias("crowded"), "id", "sketch")
+                 .repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id"))
 
 
 def _count_links(group: pa.Table, similarity: float) -> pa.Table:
@@ -176,7 +210,7 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
     """
     spark = texts.sparkSession
     python_workers(spark)
-    repeats = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** FIRST_STEP))
+    repeats = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** (FIRST_STEP + 1)))
     narrowed = texts.select(key_column(key).alias("id"), F.col(text).alias("text"))
     facts = with_text_columns(narrowed, "text", lambda piece: _describe(piece, words),
                               "size bigint, set_a bigint, set_b bigint, sketch binary", keep_text=False).checkpoint()
@@ -185,20 +219,7 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
 
     rows = classes.select("first", "sketch").mapInArrow(lambda b: _first_buckets(b, repeats),
                                                         "bucket bigint, id bigint, sketch binary")
-    related = None
-    while True:
-        dealt = rows.repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id")
-        judged = dealt.mapInArrow(lambda b: _compare(b, bucket_rows), "a bigint, b bigint, bucket bigint, sketch binary").checkpoint()
-        links = judged.where("bucket IS NULL").select("a", "b")
-        related = links if related is None else related.unionByName(links)
-        # One row of a bucket is alone in it; it was only at the edge of a partition.
-        rows = judged.where("bucket IS NOT NULL").select("bucket", F.col("a").alias("id"), "sketch")
-        crowded = rows.groupBy("bucket").count().where("count > 1").select("bucket")
-        rows = rows.join(crowded, "bucket", "left_semi")
-        if rows.isEmpty():
-            break
-
-    family = components(related)
+    family = components(_related(rows, bucket_rows))
     members = family.join(classes.select(F.col("first").alias("id"), "copies", F.col("size").alias("_size")), "id")
 
     def grams(piece: Piece) -> list[list[bytes]]:
