@@ -219,7 +219,18 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
 
     rows = classes.select("first", "sketch").mapInArrow(lambda b: _first_buckets(b, repeats),
                                                         "bucket bigint, id bigint, sketch binary")
-    family = components(_related(rows, bucket_rows))
+    return link_exactly(narrowed, facts, classes, _related(rows, bucket_rows), words, similarity, block_rows)
+
+
+def link_exactly(texts: DataFrame, facts: DataFrame, classes: DataFrame, candidates: DataFrame, words: int,
+                 similarity: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Count the links of every text (id, text) within its family of candidates.
+
+    ``facts`` holds each text's id and the identity of its n-grams (set_a,
+    set_b, size), ``classes`` the smallest id (first) and number of copies of
+    each such set, and ``candidates`` the links (a, b) that join families.
+    """
+    family = components(candidates)
     members = family.join(classes.select(F.col("first").alias("id"), "copies", F.col("size").alias("_size")), "id")
 
     def grams(piece: Piece) -> list[list[bytes]]:
@@ -227,7 +238,7 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
         ends = np.searchsorted(row, np.arange(len(piece) + 1))
         return [[code[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]]
 
-    sets = with_text_columns(narrowed.join(members, "id"), "text", grams, "grams binary", keep_text=False)
+    sets = with_text_columns(texts.join(members, "id"), "text", grams, "grams binary", keep_text=False)
     sets = sets.where(F.octet_length("grams") == 8 * F.col("_size")).dropDuplicates(["id"])
     counted = (pair_blocks(sets, family, block_rows).groupBy("component", "low", "high")
                .applyInArrow(lambda group: _count_links(group, similarity), LINK_COUNTS).checkpoint())

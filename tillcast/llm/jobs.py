@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import embeddings, html, jaccard, licenses, mixing, passages, quality, ranking, tokens, urls, whitening, windows
+from tillcast.llm import (embeddings, fingerprints, html, jaccard, licenses, mixing, passages, quality, ranking, tokens,
+                          urls, whitening, windows)
 from tillcast.sources.tables import load
 
 #: The vocabulary that texts are encoded with, in the folder TOKENIZER_DIR.
@@ -118,6 +119,11 @@ def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how it tells an edited text from another."""
+    return fingerprints.compare_with_edited(load(spark, data_dir, "documents"))
+
+
 def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's places along the eight directions of most variance."""
     return whitening.whiten(load(spark, data_dir, "embeddings"))

@@ -184,8 +184,8 @@ def _rank(documents: DataFrame, items: Items, most: int) -> DataFrame:
         items.weights[term] = math.floor(1000 * math.log((2 * filled + 2) / (2 * count + 1)))
 
     length = F.expr(f"50 + CAST(CAST(n AS DECIMAL(20, 0)) * {50 * filled}BD DIV {max(total, 1)} AS BIGINT)")
-    bags = bags.where("octet_length(bag) > 0").withColumn("m", length)
-    classes = bags.groupBy("digest", "m", "bag").agg(F.min("id").alias("first"))
+    bags = bags.withColumn("m", length)
+    classes = bags.where("octet_length(bag) > 0").groupBy("digest", "m", "bag").agg(F.min("id").alias("first"))
     by_score = Window.partitionBy("item").orderBy(F.desc("score"), "first", "digest")
     winners = stored(classes.select("first", "m", "digest", "bag")
                      .mapInArrow(lambda b: items.best(b, most),
