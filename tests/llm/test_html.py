@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
+import time
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tillcast.llm.html import extract_text, host_templates, main_text, match, parse, slots
+from tillcast.llm.html import _trees, extract_text, host_templates, main_text, match, parse, slots
+from tillcast.llm.texts import pieces
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">A</a></li></ul></nav><!-- <p>no</p> --><div class="ad">Buy</div>
@@ -20,6 +25,24 @@ def test_marked_article():
     assert main_text("plain > text") == "plain > text"
 
 
+def test_article_text_is_kept():
+    assert main_text("<article><p>let <math><mi>x</mi></math> be</p></article>") == "let x be"
+    assert main_text("<article><h1 class='entry-header'>T</h1><div class=entry-header><p>by me</p></div></article>") == "T\nby me"
+    assert main_text("<h1 class=page-header>T</h1><div class=page-header>no</div>") == "T"
+    assert main_text("<p title=it's>a</p><p>b</p><p title = 'a>b'>c") == "a\nb\nc"
+
+
+def test_deep_and_long_pages():
+    deep = "<div>" * 5000 + "<p>a</p><nav>no</nav><p>b" + "</div>" * 5000 + "<p>c"
+    assert main_text(deep) == "a\nb\nc"
+    pickle.loads(_trees(next(pieces(pa.array([deep]))))[0][0])
+    match(slots(parse(deep)), slots(parse(deep.replace("a", "z"))))
+    long = ["".join(f"<dt>{i}</dt><dd>{word} {i}</dd>" for i in range(size)) for word, size in (("x", 3000), ("y", 2900))]
+    began = time.perf_counter()
+    size, pairs = match(*(slots(parse(page)) for page in long))
+    assert size == 5800 and time.perf_counter() - began < 10
+
+
 def test_tree_matching_pairs_in_order():
     a = slots(parse("<div><h1>t</h1><p>a</p></div><ul><li>1</ul>"))
     b = slots(parse("<div><p>b</p></div><hr><ul><li>1</ul>"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -33,12 +34,18 @@ HOST_PAGES = 2000
 #: Hosts whose template nodes are broadcast, at most; beyond it Spark shuffles.
 BROADCAST_HOSTS = 20_000
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.S)
+#: Blocks nested deeper than this belong to the one at this depth.
+DEPTH = 150
+
+#: Siblings of long lists are matched only with so many around the same place.
+BAND = 16
+
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)""", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 #: Elements whose content is not text of the page.
-_RAW = frozenset("script style template noscript iframe svg math object canvas audio video head select textarea".split())
+_RAW = frozenset("script style template noscript iframe svg object canvas audio video head select textarea".split())
 #: Elements that start and end a block of text.
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section
@@ -49,6 +56,9 @@ sidebar aside menu nav navbar navigation breadcrumb breadcrumbs pagination pager
 notice notices notification alert cookie cookies consent gdpr popup modal overlay newsletter subscribe signup login
 share sharing social related recommended recommendations comment comments respond replies disqus search widget
 complementary contentinfo""".split())
+#: Words that name the head of a page, but inside an article or on a heading that of the article.
+_HEAD_WORDS = frozenset("header banner masthead topbar toolbar".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An opening tag ends open elements of the same kind, up to the nearest of the limits.
 _ENDS = {"p": ({"p"}, None), "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
          "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -56,20 +66,24 @@ _ENDS = {"p": ({"p"}, None), "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt",
 
 
 class Node:
-    """A block element: its label, whether it is furniture or the article,
-    and in page order its blocks of text (strings) and child nodes."""
+    """A block element: its label, whether it is furniture or inside an
+    article, and in page order its blocks of text (strings) and child nodes."""
 
-    __slots__ = ("label", "tag", "furniture", "article", "parts")
+    __slots__ = ("label", "tag", "furniture", "inside", "parts")
 
-    def __init__(self, tag: str, label: str, furniture: bool, article: bool):
-        self.tag, self.label, self.furniture, self.article = tag, label, furniture, article
+    def __init__(self, tag: str, label: str, furniture: bool, inside: bool):
+        self.tag, self.label, self.furniture, self.inside = tag, label, furniture, inside
         self.parts: list[str | Node] = []
 
 
 def parse(html: str) -> Node:
     """The tree of block elements. Inline elements only pass on their text."""
     root = Node("", "", False, False)
-    open_nodes, text, skipped_from, at = [root], [], None, 0
+    open_nodes, opened, text, at = [root], Counter(), [], 0
+
+    def close(first: int) -> None:
+        opened.subtract(node.tag for node in open_nodes[first:])
+        del open_nodes[first:]
 
     def flush() -> None:
         block = " ".join(unescape("".join(text)).split())
@@ -89,28 +103,33 @@ def parse(html: str) -> Node:
         elif tag in _BLOCKS or tag == "button":
             flush()
             if token[1]:
-                depth = next((i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag), None)
-                if depth:
-                    del open_nodes[depth:]
+                if opened[tag] > 0:
+                    close(next(i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag))
                 continue
             if tag == "hr":
                 continue
             ended, limits = _ENDS.get(tag, ({"p"}, None))
-            for i in range(len(open_nodes) - 1, 0, -1):
+            for i in range(len(open_nodes) - 1, 0, -1) if any(opened[t] > 0 for t in ended) else ():
                 if open_nodes[i].tag in ended:
-                    del open_nodes[i:]
+                    close(i)
                     break
                 if limits is None or open_nodes[i].tag in limits:
                     break
             marks = " ".join(a or b or c for a, b, c in _MARKS.findall(token[3])) if "=" in token[3] else ""
             words = set(re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", marks).lower())) if marks else set()
-            inside = any(n.article for n in open_nodes)
+            inside = open_nodes[-1].inside
+            if inside or tag in _HEADINGS:
+                words -= _HEAD_WORDS
             furniture = (tag in _FURNITURE or tag == "header" and not inside or bool(words & _FURNITURE_WORDS)
                          and tag not in {"html", "body", "article", "main"}
                          or bool(token[3]) and bool(_HIDDEN.search(token[3])))
-            node = Node(tag, f"{tag}.{marks}", furniture, tag in {"article", "main"})
-            open_nodes[-1].parts.append(node)
+            node = Node(tag, f"{tag}.{marks}", furniture, inside or tag in {"article", "main"})
+            if len(open_nodes) <= DEPTH or furniture:
+                open_nodes[-1].parts.append(node)
+            else:
+                node.parts = open_nodes[-1].parts
             open_nodes.append(node)
+            opened[tag] += 1
     text.append(html[at:])
     flush()
     return root
@@ -154,19 +173,22 @@ def slots(node: Node, path: int = 0) -> list[Slot]:
 
 def match(a: list[Slot], b: list[Slot]) -> tuple[int, list[tuple[Slot, Slot]]]:
     """Simple tree matching of two lists of siblings: the most nodes that can
-    be paired with equal labels, in order, below paired parents."""
-    table: list[list[tuple[int, tuple | None]]] = [[(0, None)] * (len(b) + 1)]
-    for x in a:
-        above, row = table[-1], [(0, None)]
-        for j, y in enumerate(b):
-            best = max(above[j + 1], row[j], key=lambda cell: cell[0])
+    be paired with equal labels, in order, below paired parents. In long lists
+    only siblings at about the same place are compared."""
+    above: list[tuple[int, tuple | None]] = [(0, None)] * (len(b) + 1)
+    reach = max(BAND, BAND ** 3 // max(len(a), len(b), 1))
+    for i, x in enumerate(a):
+        middle = i * len(b) // len(a)
+        row = above[:max(middle - reach, 0) + 1]
+        for j in range(len(row) - 1, min(middle + reach, len(b))):
+            y, best = b[j], max(above[j + 1], row[j], key=lambda cell: cell[0])
             if x.label == y.label:
                 size, inner = match(x.children, y.children)
                 if above[j][0] + size + 1 > best[0]:
                     best = (above[j][0] + size + 1, (above[j], x, y, inner))
             row.append(best)
-        table.append(row)
-    size, step = table[-1][-1]
+        above = row + row[-1:] * (len(b) + 1 - len(row))
+    size, step = above[-1]
     pairs = []
     while step:
         (_, before), x, y, inner = step
@@ -207,7 +229,7 @@ def _outline(found: list[Slot]) -> list[Slot]:
 
 
 def _trees(piece: Piece) -> list[list[bytes]]:
-    return [[pickle.dumps(_outline(slots(parse(raw.decode())))) for raw in piece.texts()]]
+    return [[pickle.dumps(_outline(slots(parse(raw.decode(errors="replace"))))) for raw in piece.texts()]]
 
 
 def _content(found: list[Slot], marked: bool = False) -> tuple[int, set[int]]:
@@ -267,11 +289,11 @@ def host_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     """
     python_workers(pages.sparkSession)
     host = host_and_path(F.col(url))[0]
-    hosted = pages.select(host.alias("host"), F.col(html).alias("html")).where(F.col("host") != "")
+    hosted = pages.select(host.alias("host"), F.col(html).alias("html"), F.xxhash64(html).alias("_page")).where(F.col("host") != "")
     shares = hosted.groupBy("host").agg(F.ceil(F.count("*") / HOST_PAGES).alias("_shares"))
     trees = with_text_columns(hosted, "html", _trees, "tree binary", keep_text=False)
-    dealt = (trees.join(shares, "host").withColumn("_share", F.floor(F.rand(7) * F.col("_shares")))
-             .repartition("host", "_share").select("host", "tree").sortWithinPartitions("host"))
+    dealt = (trees.join(shares, "host").withColumn("_share", F.pmod(F.col("_page"), F.col("_shares")))
+             .repartition("host", "_share").sortWithinPartitions("host", "_page").select("host", "tree"))
     counted = (dealt.mapInArrow(_votes, "host string, node bigint, same bigint")
                .groupBy("host", "node").agg(F.sum("same").alias("same")))
     compared = counted.where("node = 0").select("host", F.col("same").alias("compared"))
@@ -284,9 +306,9 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     """Replace the html column by ``text``, the page's main text.
 
     Each block of text is one line with single spaces, character references
-    decoded. Pages without text, null and empty ones give an empty text;
+    decoded. Pages may be of any length and nested to any depth. Pages without text, null and empty ones give an empty text;
     broken or cut markup is read as far as it goes. Pages without a host have
-    no template. Other columns pass through; one named ``text`` is replaced.
+    no template. An empty table gives an empty one. Other columns pass through; one named ``text`` is replaced.
     """
     templates = host_templates(pages, url, html).checkpoint()
     if templates.count() <= BROADCAST_HOSTS:
@@ -296,7 +318,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
               .withColumnRenamed("template", "_template"))
 
     def extract(piece: Piece, known: pa.Array) -> list[list[str]]:
-        return [[main_text(raw.decode(), frozenset(template or ())) if raw else ""
+        return [[main_text(raw.decode(errors="replace"), frozenset(template or ())) if raw else ""
                  for raw, template in zip(piece.texts(), known.to_pylist())]]
 
     return with_text_columns(joined, html, extract, "text string", keep_text=False, beside="_template")
