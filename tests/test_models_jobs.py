@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import spark_rows
+from tillcast.operators import forecasting
+from tillcast.operators.evaluate import model_comparison
+from tillcast.operators.series import holdout_split, prepare_series
 from tillcast.plans import models, series
+from tillcast.sources.tables import load
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +48,52 @@ def test_final_forecast_routes_each_series_to_one_model(spark, sf0001):
     assert out.filter(F.col("yhat_lower") < 0).count() == 0
 
 
+def test_fitting_only_winners_changes_no_forecast(spark, sf0001, all_rows, monkeypatch):
+    split = series.split(spark, sf0001)
+    calendar = load(spark, sf0001, "holiday_calendar")
+    fitted = [m for m in models.ALL_MODELS if m != "Baseline"]
+    _, selection, want = forecasting.select_and_forecast(all_rows.filter(F.col("model").isin(fitted)), split, series.KEYS)
+    assert selection.select("winner").distinct().count() >= 2
+    rows, _, chosen, got = forecasting.forecast_run(split, series.KEYS, calendar, fitted, trees=5)
+    assert spark_rows(chosen) == spark_rows(selection)
+    assert spark_rows(got) == spark_rows(want)
+    refitted = rows.filter(F.col("kind") == "forecast").filter(F.col("model").isin("Prophet", "SARIMA", "XGBoost"))
+    winners = selection.select("series_id", F.col("winner").alias("model"))
+    assert refitted.join(winners, ["series_id", "model"], "left_anti").count() == 0
+
+
+def test_next_best_model_forecasts_where_the_final_fit_fails(spark):
+    """Made up: a trend, whose winner cannot be fitted on all months."""
+    rows = [("a", f"{2015 + i // 12}-{i % 12 + 1:02d}-01", 100.0 + 3 * i + 20 * (i % 12)) for i in range(48)]
+    table = spark.createDataFrame(rows, "series_id string, ds string, y double").withColumn("ds", F.to_date("ds"))
+    split = holdout_split(prepare_series(table, ["series_id"]))
+    real = forecasting._fit_chosen
+
+    def failing(split, chosen, keys, calendar, horizon):
+        made = real(split, chosen, keys, calendar, horizon)
+        lost = made.filter("model = 'SARIMA' AND month(ds) = 1").withColumn("kind", F.lit("error"))
+        return made.filter("model != 'SARIMA'").unionByName(lost)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forecasting, "_fit_chosen", failing)
+        _, comparison, selection, final = forecasting.forecast_run(split, ["series_id"], models=["SARIMA", "Prophet"])
+    assert {r.model for r in comparison.collect()} == {"Prophet"} == {r.winner for r in selection.collect()}
+    assert final.count() == 12
+
+
+def test_boosted_model_beats_the_naive_one_on_noisy_sales(spark):
+    """Made up: seasonal series with noise, which repeating last year repeats."""
+    pick = random.Random(1)
+    rows = [(f"s{k}", i, (50 + 5 * k) * (1.5 if i % 12 == 11 else 1 + 0.1 * (i % 3)) * pick.uniform(0.7, 1.3))
+            for k in range(30) for i in range(60)]
+    table = (spark.createDataFrame(rows, "series_id string, i int, y double")
+             .withColumn("ds", F.expr("add_months(date'2018-01-01', i)")).drop("i"))
+    split = holdout_split(prepare_series(table, ["series_id"]))
+    tested = forecasting.model_rows(split, ["series_id"], models=["Baseline", "XGBoost"], horizon=0, trees=60)
+    scores = {r.model: r.mae for r in model_comparison(tested, ["series_id"]).groupBy("model").agg(F.avg("mae").alias("mae")).collect()}
+    assert scores["XGBoost"] < 0.9 * scores["Baseline"]
+
+
 def test_branch_run_forecasts_each_eligible_branch(spark, sf001):
     from tillcast.plans import branches
     out = branches.branch_forecast_run_all_models(spark, sf001, trees=5)

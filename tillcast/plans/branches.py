@@ -77,10 +77,7 @@ def branch_forecast_run_all_models(spark: SparkSession, data_dir: str, horizon:
     ``horizon`` months with the winner's residual band."""
     split = series.holdout_split(_series(branch_monthly(spark, data_dir), BRANCH, "y"))
     split = split.withColumn("y", F.col("y").cast("double"))
-    rows = forecasting.model_rows(split, BRANCH, load(spark, data_dir, "holiday_calendar"),
-                                  forecasting.ALL_MODELS, horizon, trees)
-    _, _, final = forecasting.select_and_forecast(rows.persist(), split, BRANCH)
-    return final
+    return forecasting.forecast_run(split, BRANCH, load(spark, data_dir, "holiday_calendar"), horizon=horizon, trees=trees)[-1]
 
 
 def branch_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,9 +197,8 @@ def first_load_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     monthly = rollups.monthly_sales(lines, BRANCH)
     gate = series.history_gate(monthly, BRANCH)
     split = series.holdout_split(series.prepare_series(monthly, BRANCH)).checkpoint(eager=True)
-    rows = forecasting.model_rows(split, BRANCH, load(spark, data_dir, "holiday_calendar"), models, 12, trees)
-    rows = rows.checkpoint(eager=True)
-    comparison, selection, final = forecasting.select_and_forecast(rows, split, BRANCH)
+    rows, comparison, selection, final = forecasting.forecast_run(
+        split, BRANCH, load(spark, data_dir, "holiday_calendar"), models, trees=trees)
     goals = targets.latest_targets(load(spark, data_dir, "sales_targets"))
     metrics = evaluate.selected_model_metrics(comparison, selection, BRANCH)
     goals_for_rules = goals.select(*BRANCH, "ds", "target")
