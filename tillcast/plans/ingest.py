@@ -14,7 +14,7 @@ from tillcast.operators import clean
 from tillcast.operators.refresh import has_data
 from tillcast.plans.sales import CLEAN_LINES_SQL
 from tillcast.session import scratch_path
-from tillcast.sources import formats
+from tillcast.sources import formats, published
 from tillcast.sources.readers import read_exports
 from tillcast.sources.tables import load
 
@@ -54,22 +54,30 @@ class NoCleanLines(RuntimeError):
     """Raised when an export holds no line that survives cleaning."""
 
 
-def write_clean_lines(raw: DataFrame, out_path: str) -> dict[str, int]:
+def write_clean_lines(raw: DataFrame, out_path: str, *more: str) -> dict[str, int]:
     """Clean ``raw`` export lines and write them partitioned by month, counting
-    rows read and rows kept in the same pass (no second scan). Raises
-    ``NoCleanLines`` when nothing is kept."""
+    rows read and rows kept in the same pass (no second scan). ``more`` raw
+    columns are kept beside the clean ones. When nothing is kept it raises
+    ``NoCleanLines``, and a table already at ``out_path`` stays as it is."""
     obs = Observation("etl")
-    typed = clean.typed_lines(raw).observe(
+    typed = clean.typed_lines(raw, *more).observe(
         obs, F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("reason") == "kept").alias("rows_kept"))
-    lines = clean.with_calendar(typed.filter(F.col("reason") == "kept")).select(*clean.CLEAN_COLUMNS)
-    lines.write.mode("overwrite").partitionBy("period").parquet(out_path)
+    lines = clean.with_calendar(typed.filter(F.col("reason") == "kept")).select(*clean.CLEAN_COLUMNS, *more)
+    folder = published.write_aside(lines, out_path, "period")
     counts = {k: int(v) for k, v in obs.get.items()}
     if counts["rows_kept"] == 0:
         raise NoCleanLines(f"none of {counts['rows_read']} lines survived cleaning")
+    published.switch(raw.sparkSession, out_path, folder, replace_all=True)
     return counts
 
 
+def read_published_lines(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    """The lines that :func:`write_clean_lines` wrote."""
+    return published.read(spark, path, T.StructType([*CLEAN_SCHEMA, *(T.StructField(c, T.StringType()) for c in more)]))
+
+
 def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that :func:`ingest` keeps under its store's ``clean_lines``."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*clean.CLEAN_COLUMNS)
 
 
@@ -79,7 +87,7 @@ def etl_clean_lines(spark: SparkSession, data_dir: str, out_path: str | None = N
     returned from the written table."""
     path = out_path or scratch_path(spark, "clean-lines")
     write_clean_lines(load(spark, data_dir, "invoice_lines"), path)
-    return read_clean_lines(spark, path)
+    return read_published_lines(spark, path)
 
 
 def load_exports(spark: SparkSession, folder: str, out_path: str, mapping: Mapping[str, str] | None = None) -> DataFrame:

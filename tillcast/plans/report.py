@@ -47,7 +47,7 @@ def materialise_clean_lines(spark: SparkSession, raw: DataFrame, path: str | Non
     """Clean ``raw`` lines once into a month-partitioned table and read it back."""
     path = path or scratch_path(spark, "clean-lines")
     ingest_jobs.write_clean_lines(raw, path)
-    return ingest_jobs.read_clean_lines(spark, path)
+    return ingest_jobs.read_published_lines(spark, path)
 
 
 def descriptive_tables(lines: DataFrame, keys: Sequence[str] = COMPANY, top_n: int = 10) -> dict[str, DataFrame]:

@@ -1,4 +1,4 @@
-"""Idempotent upserts of micro-batch results into partitioned Parquet tables."""
+"""Idempotent upserts of micro-batch results into published tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillcast.operators.refresh import has_data
+from tillcast.sources import published
 
 
 def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -19,18 +19,14 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
                       partition: str, schema: T.StructType) -> None:
     """Replace the rows of ``updates``' keys in the table at ``path`` (keys
     compared null-safely) and keep the other rows of the partitions touched.
-    Only touched partitions are rewritten; the merged rows are checkpointed
-    first so the job does not read the files it overwrites."""
+    Only these are read and written, and they replace the old ones in one step:
+    a stream that stops before it finds the old table when it sends the batch
+    again."""
     columns = [f.name for f in schema.fields]
-    updates = updates.select(*columns)
-    if has_data(spark, path):
-        stored = spark.read.schema(schema).parquet(path)
-        touched = updates.select(partition).distinct()
-        old = stored.join(touched, partition, "left_semi")
+    merged = updates = updates.select(*columns)
+    touched = [r[0] for r in updates.select(partition).distinct().collect()]
+    old = published.read(spark, path, schema, touched)
+    if old is not None:
         keep = old.join(updates.select(*keys), _same_keys(old, updates.select(*keys), keys), "left_anti")
         merged = keep.select(*columns).unionByName(updates)
-    else:
-        merged = updates
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    published.switch(spark, path, published.write_aside(merged, path, partition))
