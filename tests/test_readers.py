@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import io
 import os
@@ -10,7 +11,8 @@ from xml.sax.saxutils import escape
 
 import pytest
 
-from tillcast.plans.ingest import load_exports
+from tests.compare import spark_rows
+from tillcast.plans.ingest import NoCleanLines, load_exports, load_history
 from tillcast.sources import readers
 from tillcast.sources.erp import ERP_COLUMNS
 
@@ -172,3 +174,53 @@ def test_folder_loads_whole_files_and_reports_the_others(spark, tmp_path):
         assert (r.rows_read, r.rows_valid, float(r.sales), r.status, r.problem is not None) == expected, name
     kept = spark.read.parquet(out).where("reason = 'kept'")
     assert kept.count() == 3 and kept.where("item = 'two\nlines'").count() == 1
+
+
+def _csv(rows, sep=";", head=()):
+    out = io.StringIO()
+    csv.writer(out, delimiter=sep, lineterminator="\n").writerows([*head, *rows])
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("item", ["plain", 'a "quoted"; item\nover two lines'])
+def test_large_files_go_through_sparks_reader(spark, tmp_path, monkeypatch, item):
+    rows = [[*_row(str(i), f"{item} {i}", "1.00"), f"new {i}", ""] for i in range(400)]
+    (tmp_path / "large.csv").write_text(_csv(rows), encoding="utf-8")
+    (tmp_path / "small.csv").write_text(_csv([[*_row("small", "x", "2.00"), "new", "er"]]), encoding="utf-8")
+    (tmp_path / "open.csv").write_text(_csv(rows) + '"never closed', encoding="utf-8")
+    want = spark_rows(readers.read_erp_csv(spark, str(tmp_path), extra=2))
+    monkeypatch.setattr(readers, "LARGE_FILE", 5000)
+    monkeypatch.setattr(readers, "_whole_text_rows", lambda content, delimiter: readers._text_rows(content[:5000], delimiter))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = readers.read_erp_csv(spark, str(tmp_path), extra=2)
+        assert spark_rows(got) == want and got.where("extra_0 = 'new 7' AND line_no = 8").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_large_file_with_header(spark, tmp_path, monkeypatch):
+    names = [f" {c} " for c in reversed(ERP_COLUMNS)]
+    rows = [[*reversed(_row(str(i), "x", "1.00")), "more"] for i in range(300)]
+    (tmp_path / "a.csv").write_text("\ufeff" + _csv(rows, ",", [[*names, "new"]]), encoding="utf-8")
+    want = spark_rows(readers.read_header_csv(spark, str(tmp_path)))
+    monkeypatch.setattr(readers, "LARGE_FILE", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark_rows(readers.read_header_csv(spark, str(tmp_path))) == want
+        kept = readers.read_large_csv(spark, str(tmp_path / "a.csv"), extra=2)
+        assert kept.where("extra_0 = 'more' AND extra_1 IS NULL").count() == 300
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_history_file_is_loaded_or_refused(spark, tmp_path):
+    good = dict(zip(ERP_COLUMNS, _row("1", "x", "2.00"))) | {"fecha_negocio": "2024-01-02", "doc_anulada": "0", "d_major": "1"}
+    (tmp_path / "a.csv").write_text(_csv([[*good.values(), "till 4"], [*_row("2", "y", "1"), "till 5"]]), encoding="utf-8")
+    (tmp_path / "b.csv").write_text(_csv([_row("2", "y", "1")]) + '"', encoding="utf-8")
+    out = str(tmp_path / "table")
+    table, counts = load_history(spark, str(tmp_path / "a.csv"), out)
+    assert counts == {"rows_read": 2, "rows_kept": 1} and [r.extra_0 for r in table.collect()] == ["till 4"]
+    with pytest.raises(NoCleanLines, match="never closed"):
+        load_history(spark, str(tmp_path / "b.csv"), out)
+    assert table.count() == 1

@@ -15,7 +15,8 @@ from tillcast.operators.refresh import has_data
 from tillcast.plans.sales import CLEAN_LINES_SQL
 from tillcast.session import scratch_path
 from tillcast.sources import formats, published
-from tillcast.sources.readers import read_exports
+from tillcast.sources.erp import ERP_COLUMNS
+from tillcast.sources.readers import first_row, read_exports, read_large_csv
 from tillcast.sources.tables import load
 
 CLEAN_SCHEMA = T.StructType([
@@ -90,6 +91,24 @@ def etl_clean_lines(spark: SparkSession, data_dir: str, out_path: str | None = N
     return read_published_lines(spark, path)
 
 
+def load_history(spark: SparkSession, path: str, out_path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Load a first upload, the whole sales history in one headerless file of
+    any size, into a table of clean lines at ``out_path``; returns the table,
+    and how many rows were read and kept.
+
+    Fields beyond the ERP's 32 are kept as text, as ``extra_0`` and so on. A
+    damaged file, and one without a clean line, is an error; a table already
+    there then stays."""
+    extra = [f"extra_{i}" for i in range(len(first_row(spark, path, ";")[1]) - len(ERP_COLUMNS))]
+    rows = read_large_csv(spark, path, ";", header=False, extra=len(extra))
+    try:
+        counts = write_clean_lines(rows, out_path, *extra)
+    except NoCleanLines as error:
+        found = rows.select("problem").first()
+        raise NoCleanLines(f"{path}: {found and found.problem or error}") from error
+    return read_published_lines(spark, out_path, *extra), counts
+
+
 def load_exports(spark: SparkSession, folder: str, out_path: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Load every file in ``folder`` into one typed table and report on each.
 
