@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from tillcast.llm.license_rules import RULES
 from tillcast.llm.licenses import detect, license_digest, parse_rules, scan_licenses
@@ -21,6 +22,14 @@ def test_scan(spark):
     assert scan_licenses(df.limit(0)).count() == 0
 
 
+def test_long_text_takes_time_in_proportion(spark):
+    text = "cc by " * 100_000
+    began = time.perf_counter()
+    got = license_digest(scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"))).first()
+    assert (got.n_words, got.n_base, got.last_word) == (200_000, 100_000, 199_998)
+    assert time.perf_counter() - began < 40
+
+
 def wordings(pattern):
     """All texts that a rule's pattern stands for, with ~ for any characters and
     digits of a range, and repeated letters once."""

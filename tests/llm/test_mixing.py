@@ -49,6 +49,14 @@ def test_odd_tables(spark):
     assert mix_sources(rows, {"source": F.col("source")}, {}, share=1.0, most_epochs=1).count() == 3
 
 
+def test_columns_of_any_name(spark):
+    names = ["end", "whole", "last_part", "tokens", "rest", "before", "upto"]
+    rows = spark.createDataFrame([(i, "a", "x y", *range(7)) for i in range(9)],
+                                 "doc_id long, source string, text string, " + ", ".join(f"{n} int" for n in names))
+    got = mix_sources(rows, {"source": F.col("source")}, {}, share=1.0, most_epochs=1).select(*names).collect()
+    assert [tuple(r) for r in got] == [tuple(range(7))] * 9
+
+
 def test_stored_documents_are_mixed_to_their_full_number_of_tokens(spark):
     rows = [(i, f"src{i % 20}", ["en", "de", "fr", "es"][i // 20 % 4], "w " * 5) for i in range(4000)]
     mixed = mix_documents(spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"))

@@ -19,6 +19,8 @@ def test_same_ids_and_text(spark):
     known.no_truncation(), known.no_padding()
     pick = random.Random(2)
     texts = [None, "", "  \n", "It's é É ΑΣ 12 日本", "a<|endoftext|>b<|end", "x" * 5000, "THE THE", "a b\x1cc"]
+    texts += [" ".join(f"a{chr(c)}b{chr(c)}!" for c in range(at, at + 512) if not 0xD800 <= c < 0xE000)
+              for at in range(0, 0x20000, 512)]  # every character in use, and those of no use yet
     texts += ["".join(pick.choice("abcdethinongs ") for _ in range(60)) for _ in range(300)]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, tokens int")
     definition = read_definition(path)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +96,8 @@ def scan_licenses(texts: DataFrame, text: str = "text", rules: Iterable[Rule] =
         for raw in piece.texts():
             split = raw.translate(_TO_WORDS).split()
             words = b" " + b" ".join(split) + b" "
-            number = lambda at: words.count(b" ", 0, at) - 1
+            gaps = np.flatnonzero(np.frombuffer(words, np.uint8) == 0x20)
+            number = lambda at: int(np.searchsorted(gaps, at)) - 1
             counts.append(len(split))
             places.append([{"label": label, "start": (first := number(at)), "stop": first + phrase.count(b" ") - 1,
                             "priority": 0} for phrase, label in sought for at in _places(words, phrase)])

@@ -85,7 +85,8 @@ def mix_sources(texts: DataFrame, levels: dict[str, Column], weights: dict[tuple
     ``epoch`` (from 1), with one row for each time that a text is used; other
     columns pass through. Null level values are a leaf of their own. Texts
     without tokens cost nothing and go with their order; rows with equal
-    keys are taken or left together. An empty table stays empty.
+    keys are taken or left together. Columns may have any names that do not
+    begin with ``_``. An empty table stays empty.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     tokens = word_count() if tokens is None else tokens
@@ -118,13 +119,13 @@ def mix_sources(texts: DataFrame, levels: dict[str, Column], weights: dict[tuple
     # Orders are compared as unsigned numbers: part first, then the hash, whose sign is the same within a part.
     ends = inside.groupBy(*names).agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("_at"))).alias("end"))
     cuts = with_leaf(with_leaf(leaves, parts), ends).select(
-        *names, "whole", F.col("last._part").alias("last_part"), "end").checkpoint()
+        *names, F.col("whole").alias("_whole"), F.col("last._part").alias("_last_part"), F.col("end").alias("_end")).checkpoint()
 
-    at = spread(F.col("whole") + 1)
+    at = spread(F.col("_whole") + 1)
     part = F.shiftrightunsigned(at, 52).cast("int")
-    taken = (F.col("whole") < most_epochs) & (F.col("last_part").isNull() | (part < F.col("last_part"))
-                                              | ((part == F.col("last_part")) & (at <= F.col("end"))))
-    times = (F.col("whole") + F.when(taken, 1).otherwise(0)).cast("int")
+    taken = (F.col("_whole") < most_epochs) & (F.col("_last_part").isNull() | (part < F.col("_last_part"))
+                                               | ((part == F.col("_last_part")) & (at <= F.col("_end"))))
+    times = (F.col("_whole") + F.when(taken, 1).otherwise(0)).cast("int")
     kept = [c for c in texts.columns if c.lower() != "epoch"]
     return (with_leaf(texts.select(*kept, *[c.alias(n) for n, c in zip(names, levels.values())]), cuts)
             .withColumn("_times", times).where(F.col("_times") > 0)

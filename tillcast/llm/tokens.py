@@ -10,7 +10,9 @@ result equals applying all merges in order.
 from __future__ import annotations
 
 import json
+import re
 import struct
+import sys
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.texts import Piece, with_text_columns
 
-#: Words whose tokens a worker remembers, at most.
-REMEMBERED_WORDS = 400_000
+#: Words whose tokens a worker remembers, at most, and the longest of them in characters.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 40
 
 
 def _byte_characters() -> dict[str, int]:
@@ -35,14 +37,45 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: Letters, then numbers of Unicode 16, which Python's tables may lack.
+NEW_CHARACTERS = """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B
+1138E 11390-113B5 113B7 113D1 113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C 18CFF 1E5D0-1E5ED 1E5F0
+10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA"""
+
+#: Small letters of capitals that Unicode 16 and 17 add.
+NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
+                0xA7DA: 0xA7DB, 0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
+                **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+_NEW_CAPITAL = re.compile("[" + "".join(map(chr, NEW_CAPITALS)) + "]")
+
+
+@lru_cache
+def _pattern(split: str) -> regex.Pattern:
+    """A vocabulary's split pattern, with the letters and numbers of Unicode 16: the
+    ``regex`` module already knows later ones, which the libraries that apply
+    these vocabularies take for other characters."""
+    ends = [[int(end, 16) for end in part.split("-")] for part in NEW_CHARACTERS.split()]
+    both, known = regex.compile(r"[\p{L}\p{N}]"), {c for part in ends for c in range(part[0], part[-1] + 1)}
+    late = "".join(chr(c) for c in range(sys.maxunicode + 1)
+                   if unicodedata.category(chr(c)) == "Cn" and c not in known and both.match(chr(c)))
+    if not late:
+        return regex.compile(split)
+    for kind in "LN":
+        split = split.replace(rf"[\p{{{kind}}}]", rf"[\p{{{kind}}}--[{late}]]")
+    return regex.compile(split.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||[{late}]]"), regex.V1)
+
+
 class _Memory(dict):
-    """Results of a function by argument, forgotten all at once when full."""
+    """Results of a function by argument, forgotten all at once when full. Long
+    arguments are not remembered."""
 
     def __init__(self, make: Callable[[str], bytes], most: int):
         super().__init__()
         self.make, self.most = make, most
 
     def __missing__(self, key: str) -> bytes:
+        if len(key) > REMEMBERED_LENGTH:
+            return self.make(key)
         if len(self) >= self.most:
             self.clear()
         made = self[key] = self.make(key)
@@ -61,7 +94,7 @@ class WordEncoder:
         model, self.suffix = tokenizer["model"], tokenizer["model"].get("end_of_word_suffix") or ""
         byte_of = _byte_characters()
         steps = tokenizer["pre_tokenizer"]["pretokenizers"]
-        self.word = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
+        self.word = _pattern(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self.special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -162,6 +195,8 @@ class WordEncoder:
             elif part:
                 # One character at a time, so a final sigma is not special.
                 lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                if not lower.isascii() and _NEW_CAPITAL.search(lower):
+                    lower = lower.translate(NEW_CAPITALS)
                 out += map(self.known.__getitem__, self.word.findall(lower))
         return b"".join(out)
 
