@@ -46,23 +46,26 @@ NEW_CHARACTERS = """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-
 NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
                 0xA7DA: 0xA7DB, 0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
                 **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
-_NEW_CAPITAL = re.compile("[" + "".join(map(chr, NEW_CAPITALS)) + "]")
+
+#: Only texts with such characters need the tables above, which are slow to search.
+_BEYOND_LATIN = re.compile("[\u0558-\u1dff\u2080-\u209f\u2c00-\u2fff\ua000-\uabff\ufb00-\ufdff\U00010000-\U0001efff\U00020000-\U0010ffff]")
 
 
 @lru_cache
-def _pattern(split: str) -> regex.Pattern:
+def _pattern(split: str) -> tuple[regex.Pattern, frozenset[str]]:
     """A vocabulary's split pattern, with the letters and numbers of Unicode 16: the
     ``regex`` module already knows later ones, which the libraries that apply
-    these vocabularies take for other characters."""
+    these vocabularies take for other characters. It is slow, so it comes with the
+    characters that need it."""
     ends = [[int(end, 16) for end in part.split("-")] for part in NEW_CHARACTERS.split()]
     both, known = regex.compile(r"[\p{L}\p{N}]"), {c for part in ends for c in range(part[0], part[-1] + 1)}
     late = "".join(chr(c) for c in range(sys.maxunicode + 1)
                    if unicodedata.category(chr(c)) == "Cn" and c not in known and both.match(chr(c)))
     if not late:
-        return regex.compile(split)
+        return regex.compile(split), frozenset()
     for kind in "LN":
         split = split.replace(rf"[\p{{{kind}}}]", rf"[\p{{{kind}}}--[{late}]]")
-    return regex.compile(split.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||[{late}]]"), regex.V1)
+    return regex.compile(split.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||[{late}]]"), regex.V1), frozenset(late)
 
 
 class _Memory(dict):
@@ -94,7 +97,8 @@ class WordEncoder:
         model, self.suffix = tokenizer["model"], tokenizer["model"].get("end_of_word_suffix") or ""
         byte_of = _byte_characters()
         steps = tokenizer["pre_tokenizer"]["pretokenizers"]
-        self.word = _pattern(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
+        split = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
+        self.word, (self.rare_word, self.rare) = regex.compile(split), _pattern(split)
         self.special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -195,9 +199,11 @@ class WordEncoder:
             elif part:
                 # One character at a time, so a final sigma is not special.
                 lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                if not lower.isascii() and _NEW_CAPITAL.search(lower):
+                pattern = self.word
+                if not lower.isascii() and _BEYOND_LATIN.search(lower):
                     lower = lower.translate(NEW_CAPITALS)
-                out += map(self.known.__getitem__, self.word.findall(lower))
+                    pattern = pattern if self.rare.isdisjoint(lower) else self.rare_word
+                out += map(self.known.__getitem__, pattern.findall(lower))
         return b"".join(out)
 
     def decode(self, ids: np.ndarray) -> bytes:
