@@ -6,7 +6,7 @@ import random
 
 import pyarrow as pa
 
-from tillcast.llm import passages
+from tillcast.llm import passages, spans
 from tillcast.llm.passages import remove_repeated_passages
 from tillcast.llm.suffixes import suffix_array
 from tillcast.llm.texts import pieces
@@ -67,7 +67,7 @@ def test_odd_tables(spark):
 
 
 def test_common_phrase_does_not_gather_its_surroundings(spark, monkeypatch):
-    monkeypatch.setattr(passages, "SAMPLED", 1.0)
+    monkeypatch.setattr(spans, "SAMPLED", 1.0)
     pick = random.Random(8)
     noise = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
     phrase, footer, copied = noise(60), noise(130), noise(90)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tillcast.llm.urls import RULES, filter_urls
+from tillcast.llm.urls import RULES, filter_urls, worthless_pages
 
 URLS = [None, "", "org", "http://Example.ORG/es/1?x", "https://example.org", "https://blog.example.org/en/12#a",
         "https://example.org/en/2", "http://a.b.com/de/x", "http://com/fr/", "http://x.com/frx", "http://notorg/",
@@ -42,3 +42,13 @@ def test_empty_tables(spark):
     assert filter_urls(none, rules, none).count() == 0
     one = spark.createDataFrame([("http://a.b/c",)], "url string")
     assert [r.verdict for r in filter_urls(one, rules, none).collect()] == ["allow"]
+
+
+def test_thin_page_bars_other_spellings_of_its_address(spark):
+    full, thin = "<p>" + "word " * 60 + "</p>", "<script>" + "x " * 99 + "</script><nav>home</nav><p>Soon.</p>"
+    rows = [(1, "http://a.net/one/", thin), (2, "https://www.a.net/one?ref=x", full), (3, "http://a.net/two", full),
+            (4, "http://a.net/none", None), (5, None, thin), (6, "http://best-casino.net/", full)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    got = filter_urls(pages.select("page_id", "url"), rules, worthless_pages(pages)).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {1, 2, 4, 6}

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from tillcast.llm import spans, windows
+from tillcast.llm.texts import pieces
 from tillcast.llm.windows import remove_repeated_windows
 
 
@@ -51,3 +56,27 @@ def test_odd_tables(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, n_words long")
     got = {(r.doc_id, r.n_words, r.n_removed, r.text) for r in remove_repeated_windows(df).collect()}
     assert got == {(None, 13, 13, ""), (7, 13, 0, line)}
+
+
+def test_phrase_in_every_text_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(spans, "SAMPLED", 1.0)
+    pick = random.Random(8)
+    texts = []
+    for _ in range(3000):
+        words = [f"w{pick.randrange(10**6)}" for _ in range(40)]
+        texts.append(" ".join(words[:20] + "all of us read these eight words here".split() + words[20:]))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = spans.common_codes(df, "text", lambda piece: windows._triples(piece, 13))
+    assert len(common) == 6
+
+    def sizes(known):
+        counts = np.zeros(64, np.int64)
+        for piece in pieces(pa.array(texts)):
+            counts += np.bincount(windows.window_buckets(piece, 13, 64, known)[3], minlength=64)
+        return counts
+
+    assert sizes(common).max() < 2 * np.median(sizes(common))
+    assert sizes(common[:0]).max() > 5 * np.median(sizes(common[:0]))
+    rows = [(i, t) for i, t in enumerate(texts[:200] + texts[:20])]
+    got = remove_repeated_windows(spark.createDataFrame(rows, df.schema)).select("doc_id", "n_words", "n_removed", "text")
+    assert sorted(map(tuple, got.collect())) == expected(rows, 13)

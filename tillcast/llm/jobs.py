@@ -91,9 +91,9 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL may be crawled for training text."""
-    pages = load(spark, data_dir, "pages").select("page_id", "url")
+    pages = load(spark, data_dir, "pages")
     rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
-    return (urls.filter_urls(pages, rules, urls.blocked_by_host(pages))
+    return (urls.filter_urls(pages.select("page_id", "url"), rules, urls.worthless_pages(pages))
             .select("page_id", "host", "path", "rule", "verdict"))
 
 

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.spans import (PACKED, SPANS, bucket_count, flat_spans, join_spans, key_column, narrow, pack, runs,
-                                span_table, unpack, widen)
+from tillcast.llm.spans import (PACKED, SPANS, bucket_count, common_codes, common_last, flat_spans, join_spans,
+                                key_column, narrow, pack, runs, span_table, unpack, widen)
 from tillcast.llm.suffixes import suffix_array
 from tillcast.llm.texts import BYTE_VALUES, Piece, Rolling, count_by, covered, mix, pieces, with_text_columns
 from tillcast.llm.windows import least_in_window
@@ -32,9 +32,6 @@ LENGTH = 100
 #: Bytes of an anchor and of a block.
 ANCHOR, BLOCK = 32, 8
 
-#: Share of the texts sampled for common pieces, and how often one occurs there at least.
-SAMPLED, COMMON = 1 / 512, 32
-
 #: Text that feeds one bucket of anchors, in bytes.
 BUCKET_BYTES = 8 << 20
 
@@ -43,27 +40,8 @@ _AREAS = ("bucket int, known boolean, ids binary, starts binary, lengths binary,
 
 
 def common_pieces(texts: DataFrame, text: str, length: int) -> np.ndarray:
-    """Hashes of pieces that are common in a sample of the texts. Which ones
-    are found decides how evenly buckets fill, never what is repeated."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch.column(0)):
-                code, times = np.unique(Rolling(BYTE_VALUES[piece.data]).windows(min(ANCHOR, length)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(times)], names=["code", "times"])
-
-    found = (texts.select(text).sample(SAMPLED, seed=1).mapInArrow(count, "code bigint, times bigint")
-             .groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON).select("code").collect())
-    return np.array([r.code for r in found], np.int64).view(np.uint64)
-
-
-def _among(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Which codes are common; a table of their last bits rules most out."""
-    last = np.uint64((1 << 20) - 1)
-    table = np.zeros(1 << 20, bool)
-    table[common & last] = True
-    found = table[codes & last]
-    found[found] = np.isin(codes[found], common)
-    return found
+    """Hashes of the pieces that are common in a sample of the texts."""
+    return common_codes(texts, text, lambda piece: Rolling(BYTE_VALUES[piece.data]).windows(min(ANCHOR, length)))
 
 
 class Areas:
@@ -80,9 +58,7 @@ class Areas:
         hashes = self.bytes.windows(size)
         bits = np.uint64(max(23, len(hashes).bit_length()))
         ranked = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
-        if len(common):
-            top = np.uint64(1 << 63)
-            ranked = np.where(_among(hashes, common), ranked | top, ranked & ~top)
+        ranked = common_last(ranked, hashes, common)
         anchor = (least_in_window(ranked, length - size + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         text = np.repeat(np.arange(len(piece), dtype=np.int32), np.diff(piece.offsets))
         inside = text[:n] == text[length - 1:]

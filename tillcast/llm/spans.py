@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.texts import Piece, pieces
+
 #: Rows without an id come after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -23,6 +26,44 @@ def bucket_count(texts: DataFrame, text: str, bytes_each: int) -> int:
     return max(8, 1 << math.ceil(math.log2(total / bytes_each + 1)))
 
 
+#: Share of the texts sampled for common codes, how often one occurs there at
+#: least, and how many there can be at most.
+SAMPLED, COMMON, MOST_COMMON = 1 / 512, 32, 1 << 17
+
+
+def common_codes(texts: DataFrame, text: str, codes: Callable[[Piece], np.ndarray]) -> np.ndarray:
+    """Hashes, of those that ``codes`` gives for texts, that are common in a
+    sample of the table: each makes up such a share of it that the list stays
+    short however large the table is. Which ones are found decides how evenly
+    buckets fill, never what is repeated."""
+    sample = texts.select(text).sample(SAMPLED, seed=1)
+    size = sample.agg(F.sum(F.octet_length(text))).first()[0] or 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch.column(0)):
+                code, times = np.unique(codes(piece), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(times)], names=["code", "times"])
+
+    found = (sample.mapInArrow(count, "code bigint, times bigint").groupBy("code").agg(F.sum("times").alias("times"))
+             .where(F.col("times") >= max(COMMON, size // MOST_COMMON + 1)).select("code").collect())
+    return np.array([r.code for r in found], np.int64).view(np.uint64)
+
+
+def common_last(values: np.ndarray, codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The values with their top bit set where the code is common and cleared
+    elsewhere, so that common ones are never the smallest beside others."""
+    if not len(common):
+        return values
+    # A table of the codes' last bits rules most of them out.
+    last, top = np.uint64((1 << 20) - 1), np.uint64(1 << 63)
+    table = np.zeros(1 << 20, bool)
+    table[common & last] = True
+    found = table[codes & last]
+    found[found] = np.isin(codes[found], common)
+    return np.where(found, values | top, values & ~top)
+
+
 def join_spans(keyed: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
     """Attach each text's spans, rows of (id, start, stop), as the array
     ``_spans``; texts without any get null, or go in an inner join. Texts

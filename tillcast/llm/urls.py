@@ -15,7 +15,10 @@ RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org"
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 #: Words in host names that put a page's canonical URL on the blocked list.
-BLOCKED_HOST_WORDS = ("pills", "casino", "poker", "viagra", "jackpot", "porn", "payday", "replica")
+BLOCKED_HOST_WORDS = ("pills", "casino", "poker", "viagra", "jackpot", "porn", "payday", "replica", "spam")
+
+#: Visible words that a page needs to stay off the blocked list.
+LEAST_WORDS = 50
 
 #: Blocks of 64 bits in the filter: 8 MB at most; a longer list lets more pass to the join.
 MOST_BLOCKS = 1 << 20
@@ -111,7 +114,17 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame, url: str
                          F.coalesce("_hit.listed_verdict", F.lit("allow")).alias("verdict"))
 
 
-def blocked_by_host(pages: DataFrame, url: str = "url", words: tuple[str, ...] = BLOCKED_HOST_WORDS) -> DataFrame:
-    """URLs of pages whose host name holds a listed word."""
+def visible_words(html: Column) -> Column:
+    """Number of words of a page outside scripts, styles and tags."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    return F.size(F.filter(F.split(text, r"\s+"), lambda word: word != ""))
+
+
+def worthless_pages(pages: DataFrame, url: str = "url", html: str = "html",
+                    words: tuple[str, ...] = BLOCKED_HOST_WORDS, least: int = LEAST_WORDS) -> DataFrame:
+    """URLs of pages that say too little to train on, or whose host name holds
+    a listed word. As a blocked list they also bar every other spelling of
+    these pages' addresses. Pages without html have no words."""
     host, _ = host_and_path(F.col(url))
-    return pages.where(host.rlike("|".join(words))).select(url)
+    thin = F.coalesce(visible_words(F.col(html)), F.lit(0)) < least
+    return pages.where(host.rlike("|".join(words)) | thin).select(url)

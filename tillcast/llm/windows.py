@@ -3,6 +3,8 @@
 Every window of a fixed number of words gets a Rabin-Karp hash. Hashes are
 counted in buckets; the smallest word triple inside a window names its
 bucket, so that neighbouring windows travel together and leave as one span.
+Triples that are common in the corpus name it only for windows without any
+other, so that a phrase in very many texts does not fill one bucket.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.spans import (PACKED, SPANS, bucket_count, flat_spans, join_spans, key_column, pack, runs, span_table,
-                                unpack)
+from tillcast.llm.spans import (PACKED, SPANS, bucket_count, common_codes, common_last, flat_spans, join_spans,
+                                key_column, pack, runs, span_table, unpack)
 from tillcast.llm.texts import Piece, Rolling, count_by, covered, mix, pieces, with_text_columns
 from tillcast.session import python_workers
 
@@ -35,7 +37,14 @@ def least_in_window(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (length - step)], values[length - step:]) if length > step else values
 
 
-def _windows(piece: Piece, length: int, buckets: int):
+def _triples(piece: Piece, length: int) -> np.ndarray:
+    """Hashes of all runs of three words, or fewer where windows are shorter."""
+    start, end, _ = piece.words()
+    size = min(3, length)
+    return Rolling(piece.hashes(start, end)).windows(size) if len(start) >= size else np.zeros(0, np.uint64)
+
+
+def window_buckets(piece: Piece, length: int, buckets: int, common: np.ndarray):
     """Row, first word within the row, hash and bucket of every window."""
     start, end, row = piece.words()
     if len(start) < length:
@@ -45,17 +54,19 @@ def _windows(piece: Piece, length: int, buckets: int):
     inside = row[length - 1:] == row[:len(row) - length + 1]
     size = min(3, length)
     triple = Rolling(word).windows(size)
-    bucket = (mix(least_in_window(triple, length - size + 1)) % np.uint64(buckets)).astype(np.int64)
+    least = least_in_window(common_last(triple, triple, common), length - size + 1)
+    bucket = (mix(least) % np.uint64(buckets)).astype(np.int64)
     first = np.searchsorted(row, np.arange(len(piece)))
     at = np.flatnonzero(inside)
     return row[at], at - first[row[at]], Rolling(word).windows(length)[at], bucket[at]
 
 
-def _pack(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], length: int, buckets: int,
+          common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = np.asarray(batch.column(0))
         for piece in pieces(batch.column(1)):
-            row, place, code, bucket = _windows(piece, length, buckets)
+            row, place, code, bucket = window_buckets(piece, length, buckets, common)
             if not len(row):
                 continue
             doc = ids[piece.first + row]
@@ -95,7 +106,9 @@ def repeated_windows(texts: DataFrame, key: str = "doc_id", text: str = "text",
     that also start in a document with a smaller id. Spans may overlap."""
     python_workers(texts.sparkSession)
     buckets = bucket_count(texts, text, BUCKET_BYTES)
-    packed = texts.select(key_column(key), text).mapInArrow(lambda batches: _pack(batches, length, buckets), PACKED)
+    common = common_codes(texts, text, lambda piece: _triples(piece, length))
+    packed = (texts.select(key_column(key), text)
+              .mapInArrow(lambda batches: _pack(batches, length, buckets, common), PACKED))
     return packed.groupBy("bucket").applyInArrow(lambda group: _judge(group, length), SPANS)
 
 
