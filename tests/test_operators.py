@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,34 @@ def test_pareto_boundaries(spark):
     assert (low.threshold, low.n_low) == (pytest.approx(13.0), 1)
 
 
+@pytest.mark.parametrize("values", [[7] * 3000, [i * i % 97 for i in range(3000)], [5], [3, 3], [1] * 2990 + [9] * 10])
+def test_rankings_match_a_plain_sort(spark, values):
+    totals = _totals(spark, values)
+    order = sorted((-v, f"i{i}") for i, v in enumerate(values))
+    ranked = {r.item: (r.rank, r.cum_sales) for r in rankings.ranked_with_offsets(totals).collect()}
+    sums = np.cumsum([-v for v, _ in order])
+    assert ranked == {item: (i + 1, sums[i]) for i, (_, item) in enumerate(order)}
+    for q in (0.0, 0.1, 0.5, 0.999, 1.0):
+        low = rankings.low_rotation(totals, q=q).first()
+        threshold = np.quantile(values, q)
+        assert low.threshold == pytest.approx(threshold)
+        assert (low.n_low, low.n_items) == (sum(v <= low.threshold for v in values), len(values))
+
+
+def test_equal_totals_are_ranked_in_many_parts(spark):
+    """A window over the parts must never see more than a small share of the rows."""
+    totals, seen = _totals(spark, [7] * 5000), []
+    plain = rankings.join_key_values
+    try:
+        rankings.join_key_values = lambda rows, cuts, *rest: seen.append(cuts) or plain(rows, cuts, *rest)
+        rankings.ranked_with_offsets(totals)
+    finally:
+        rankings.join_key_values = plain
+    names = sorted(f"i{i}" for i in range(5000))
+    cuts = [names.index(cut.name) for cut in seen[0].first()._cuts]
+    assert len(cuts) > 60 and np.diff([0, *cuts, 5000]).max() < 500
+
+
 def _series(spark, values, sid="s"):
     start = dt.date(2020, 1, 1)
     rows = [(sid, dt.date(start.year + (start.month - 1 + i) // 12, (start.month - 1 + i) % 12 + 1, 1), float(v))

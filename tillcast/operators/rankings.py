@@ -24,28 +24,30 @@ def _rank_window(keys: Keys, value: str, name: str):
     return Window.partitionBy(*keys).orderBy(F.col(value).desc(), F.col(name).asc())
 
 
-#: Value buckets per key for distributed ranking; a key with a huge
-#: catalogue is ranked in this many parallel pieces.
-RANK_BUCKETS = 64
+#: Parts that all rows together are ranked in, and rows sampled for each.
+RANK_PARTS, SAMPLED_PER_PART = 128, 16
 
 
 def ranked_with_offsets(totals: DataFrame, keys: Keys = ("company",), name: str = "item",
-                        value: str = "sales", buckets: int = RANK_BUCKETS) -> DataFrame:
+                        value: str = "sales", parts: int = RANK_PARTS) -> DataFrame:
     """Every row with its rank from 1 (descending ``value``, then ascending
     ``name``), the cumulative ``value`` of its rank and all better ones
     (``cum_sales``), the key's total (``total_sales``) and row count (``n``).
 
-    A key is not ranked in one task: its rows are cut into ``buckets`` value
-    ranges at approximate quantiles (one small sketch per key), each range is
-    ranked and summed in parallel, and a small table of range sizes gives
-    each range's offset. Equal values always share a range, so the ranking
-    and the sums are exact."""
+    A parallel prefix sum: a small sample of the rows gives cuts in the order
+    of value and name, the ranges between them are ranked and summed side by
+    side, and a small table of range sizes gives each range's offset. Since
+    names take part in the cuts, rows of one and the same value spread too.
+    Where the cuts fall changes no result."""
     keys = list(keys)
-    v = F.col(value).cast("double")
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = totals.groupBy(*keys).agg(F.percentile_approx(v, cuts, 10000).alias("_bounds"))
-    bucket = F.size(F.filter("_bounds", lambda x: x > v))
-    placed = join_key_values(totals, bounds, keys, name).withColumn("_b", bucket).drop("_bounds")
+    place = F.struct(F.col(value).isNull().alias("missing"), (-F.col(value)).alias("value"), F.col(name).alias("name"))
+    step = F.greatest(F.lit(1), F.floor(F.col("_all") / (parts * SAMPLED_PER_PART))).cast("long")
+    sampled = F.when(F.pmod(F.xxhash64(*keys, name), step) == 0, place)
+    cuts = (totals.withColumn("_all", totals.agg(F.count(F.lit(1))).scalar())
+            .groupBy(*keys).agg(F.array_sort(F.collect_list(sampled)).alias("_sample"))
+            .select(*keys, F.filter("_sample", lambda row, i: (i + 1) % SAMPLED_PER_PART == 0).alias("_cuts")))
+    part = F.size(F.filter("_cuts", lambda cut: cut < place))
+    placed = join_key_values(totals, cuts, keys, name).withColumn("_b", part).drop("_cuts")
     w = Window.partitionBy(*keys, "_b").orderBy(F.col(value).desc(), F.col(name).asc())
     within = (placed.withColumn("_r", F.row_number().over(w))
               .withColumn("_cum", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
@@ -114,30 +116,47 @@ def top_with_share(totals: DataFrame, k: int = 10, keys: Keys = ("company",), na
     return top.withColumn("share_pct", share)
 
 
+#: Value ranges among which the one that holds a quantile is looked for.
+VALUE_RANGES = 64
+
+
 def low_rotation(totals: DataFrame, keys: Keys = ("company",), q: float = 0.1,
                  value: str = "sales", name: str = "item") -> DataFrame:
     """Exact ``q`` quantile of the totals per key, interpolated linearly between
     the neighbours of position ``q * (N - 1)`` in ascending order, and the
     number of totals at or below it.
 
-    The positions come from the distributed ranking (descending rank
-    ``N - position``), so no key's totals are gathered in one task."""
-    ranked = ranked_with_offsets(totals, keys, name, value)
-    pos = F.lit(q) * (F.col("n") - 1)
-    lo, hi = F.floor(pos), F.ceil(pos)
-    vd = F.col(value).cast("double")
-    picks = ranked.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("rank") == F.col("n") - lo, vd)).alias("_v_lo"),
-        F.max(F.when(F.col("rank") == F.col("n") - hi, vd)).alias("_v_hi"),
-    )
-    frac = F.lit(q) * (F.col("n") - 1) - F.floor(F.lit(q) * (F.col("n") - 1))
-    thresholds = picks.select(*keys, (F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * frac).alias("threshold"),
-                              F.col("n").cast("int").alias("n_items"))
-    counted = (join_key_values(totals, thresholds, keys, name)
-               .groupBy(*keys, "threshold", "n_items")
-               .agg(F.count_if(vd <= F.col("threshold")).cast("int").alias("n_low")))
-    return counted.select(*keys, "threshold", "n_low", "n_items")
+    The catalogue is not ranked. A sketch per key cuts its totals into ranges,
+    these are counted, and only the one or two that hold the position are
+    sorted. Equal totals travel as one row with their number. The sketch
+    decides how much is sorted, never the result."""
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    quantiles = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    cuts = totals.groupBy(*keys).agg(F.percentile_approx(v, quantiles, 10000).alias("_cuts"))
+    values = (join_key_values(totals, cuts, keys, name)
+              .select(*keys, v.alias("_v"), F.size(F.filter("_cuts", lambda cut: cut < v)).alias("_range"))
+              .groupBy(*keys, "_range", "_v").agg(F.count(F.lit(1)).alias("_rows")))
+    low, high = (f(F.lit(q) * (F.col("n") - 1)) for f in (F.floor, F.ceil))
+    ranges = (values.groupBy(*keys, "_range").agg(F.sum("_rows").alias("_size"))
+              .withColumn("n", F.sum("_size").over(Window.partitionBy(*keys)))
+              .withColumn("_before", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_size"))
+              .where((F.col("_before") <= high) & (F.col("_before") + F.col("_size") > low)))
+    upward = Window.partitionBy(*keys, "_range").orderBy("_v")
+    near = (join_key_values(values, ranges, [*keys, "_range"], "_v")
+            .withColumn("_upto", F.col("_before") + F.sum("_rows").over(upward)))
+
+    def at(position):
+        holds = (F.col("_upto") > position) & (F.col("_upto") - F.col("_rows") <= position)
+        return F.max(F.when(holds, F.struct("_v", "_upto")))
+
+    threshold = F.col("_low._v") + (F.col("_high._v") - F.col("_low._v")) * (F.lit(q) * (F.col("n") - 1) - low)
+    return (near.groupBy(*keys, "n").agg(at(low).alias("_low"), at(high).alias("_high"))
+            .withColumn("threshold", threshold)
+            .select(*keys, "threshold",
+                    F.when(F.col("threshold") >= F.col("_high._v"), F.col("_high._upto"))
+                    .otherwise(F.col("_low._upto")).cast("int").alias("n_low"),
+                    F.col("n").cast("int").alias("n_items")))
 
 
 def approx_low_rotation(totals: DataFrame, keys: Keys = ("company",), q: float = 0.1,
