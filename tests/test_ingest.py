@@ -38,8 +38,12 @@ def test_ingest_restart_writes_no_line_twice(spark, sf0001):
     audit = spark_rows(ingest.ingest(spark, listing, raw, store))
     again = ingest.ingest(spark, listing, raw, store)
     assert spark_rows(again) == audit
-    lines = spark.read.parquet(f"{store}/clean_lines")
+    lines = ingest.read_clean_lines(spark, store)
     assert lines.count() == again.agg(F.sum("rows_valid")).first()[0]
+    layouts = {r.file_id: (r.delimiter, r.n_fields, r.layout) for r in again.where("format != 'xlsx'").collect()}
+    detected = {r.file_id: (r.delimiter, r.n_fields, r.layout) for r in ingest.detect_csv_layout(spark, sf0001).collect()}
+    assert layouts == {file: detected[file] for file in layouts}
+    assert again.where("format = 'xlsx' AND layout IS NOT NULL").count() == 0
 
 
 def _layout_by_hand(head: bytes):

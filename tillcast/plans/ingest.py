@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tillcast.operators import clean
 from tillcast.operators.refresh import has_data
 from tillcast.plans.sales import CLEAN_LINES_SQL
-from tillcast.session import scratch_path
+from tillcast.session import python_workers, scratch_path
 from tillcast.sources import formats, published
 from tillcast.sources.erp import ERP_COLUMNS
 from tillcast.sources.readers import first_row, read_exports, read_large_csv
@@ -48,6 +48,9 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("rows_read", T.LongType()),
     T.StructField("rows_valid", T.LongType()),
     T.StructField("status", T.StringType()),
+    T.StructField("delimiter", T.StringType()),
+    T.StructField("n_fields", T.IntegerType()),
+    T.StructField("layout", T.StringType()),
 ])
 
 
@@ -77,9 +80,10 @@ def read_published_lines(spark: SparkSession, path: str, *more: str) -> DataFram
     return published.read(spark, path, T.StructType([*CLEAN_SCHEMA, *(T.StructField(c, T.StringType()) for c in more)]))
 
 
-def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that :func:`ingest` keeps under its store's ``clean_lines``."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*clean.CLEAN_COLUMNS)
+def read_clean_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The clean lines in the store that :func:`ingest` fills."""
+    lines = spark.read.schema(CLEAN_SCHEMA).parquet(os.path.join(store_dir, "lines"))
+    return lines.where(F.col("period").isNotNull()).select(*clean.CLEAN_COLUMNS)
 
 
 def etl_clean_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -135,13 +139,15 @@ def ingest(spark: SparkSession, listing: DataFrame, raw: DataFrame, store_dir: s
     ``listing`` has one row per landed file (``file_id``, ``path``, ``head``);
     ``raw`` holds every file's lines in the 32-field string schema with
     ``export_id`` = ``file_id``. Files already loaded by an earlier run are
-    skipped. Clean lines are written under ``store_dir/clean_lines`` by month
-    and file with dynamic partition overwrite, so rerunning after a stop
-    rewrites the same partitions rather than adding lines twice. A file with
-    no clean line is reported as ``failed`` without stopping the others. The
-    audit table at ``store_dir/audit`` is returned.
+    skipped. Lines are read once and written under ``store_dir/lines`` by
+    month and file, rejected ones without a month and with their ``reason``.
+    Dynamic partition overwrite makes a rerun after a stop rewrite the same
+    partitions rather than add lines twice. A file with no clean line is
+    reported as ``failed`` without stopping the others. Returns the audit table
+    at ``store_dir/audit``: format, CSV layout (null for spreadsheets), counts
+    and status of every file.
     """
-    lines_path = os.path.join(store_dir, "clean_lines")
+    lines_path = os.path.join(store_dir, "lines")
     audit_path = os.path.join(store_dir, "audit")
     previous = spark.read.schema(AUDIT_SCHEMA).parquet(audit_path) if has_data(spark, audit_path) else None
     todo = listing
@@ -149,19 +155,23 @@ def ingest(spark: SparkSession, listing: DataFrame, raw: DataFrame, store_dir: s
         loaded = previous.filter(F.col("status") == "loaded").select("file_id")
         todo = listing.join(loaded, "file_id", "left_anti")
     todo_ids = todo.select(F.col("file_id").alias("export_id"))
-    todo_raw = raw.join(todo_ids, "export_id", "left_semi")
-    counts = clean.ingest_audit(todo_raw, ("export_id",)).withColumnRenamed("export_id", "file_id")
+    (clean.with_calendar(clean.typed_lines(raw.join(todo_ids, "export_id", "left_semi")))
+     .withColumn("period", F.when(F.col("reason") == "kept", F.col("period")))
+     .select(*clean.CLEAN_COLUMNS, "reason")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period", "export_id").parquet(lines_path))
+    # Only partition columns are needed, so counting reads no line again.
+    counts = (spark.read.schema(CLEAN_SCHEMA).parquet(lines_path).groupBy(F.col("export_id").alias("file_id"))
+              .agg(F.count(F.lit(1)).alias("rows_read"), F.count("period").alias("rows_valid")))
+    python_workers(spark)
+    layout = {name: F.when(F.col("format") != "xlsx", found) for name, found in formats.csv_layout("head").items()}
     audit = (
-        todo.select("file_id", "path", formats.file_format("path", "head").alias("format"))
+        todo.withColumn("format", formats.file_format("path", "head")).withColumns(layout)
         .join(counts, "file_id", "left")
-        .select("file_id", "path", "format",
-                F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
-                F.coalesce("rows_valid", F.lit(0)).cast("bigint").alias("rows_valid"))
+        .withColumns({c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows_read", "rows_valid")})
         .withColumn("status", F.when(F.col("rows_valid") > 0, "loaded").otherwise("failed"))
+        .select(*AUDIT_SCHEMA.names)
     )
-    (clean.clean_lines(todo_raw)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period", "export_id").parquet(lines_path))
     if previous is not None:
         kept = previous.join(audit.select("file_id"), "file_id", "left_anti")
         audit = kept.unionByName(audit)
@@ -174,7 +184,8 @@ def ingest_landing_folder(spark: SparkSession, data_dir: str, store_dir: str | N
     returns the per-file audit (format, rows read and valid, status)."""
     listing = load(spark, data_dir, "landed_files")
     raw = load(spark, data_dir, "invoice_lines")
-    return ingest(spark, listing, raw, store_dir or scratch_path(spark, "landing"))
+    audit = ingest(spark, listing, raw, store_dir or scratch_path(spark, "landing"))
+    return audit.select("file_id", "path", "format", "rows_read", "rows_valid", "status")
 
 
 def detect_csv_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,7 +192,7 @@ def first_load_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = os.path.join(out_dir, "landing")
     audit = ingest_jobs.ingest(spark, load(spark, data_dir, "landed_files"),
                                load(spark, data_dir, "invoice_lines"), store)
-    lines = ingest_jobs.read_clean_lines(spark, os.path.join(store, "clean_lines"))
+    lines = ingest_jobs.read_clean_lines(spark, store)
     desc = descriptive_tables(lines)
     monthly = rollups.monthly_sales(lines, BRANCH)
     gate = series.history_gate(monthly, BRANCH)
