@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tillcast.operators import forecasting
+from tillcast.operators.models import runner
 from tillcast.operators.evaluate import model_comparison
 from tillcast.operators.series import holdout_split, prepare_series
 from tillcast.plans import models, series
@@ -100,3 +102,12 @@ def test_branch_run_forecasts_each_eligible_branch(spark, sf001):
     per = out.groupBy("company", "branch").agg(F.countDistinct("model").alias("m"), F.count(F.lit(1)).alias("n"))
     assert per.count() >= 1
     assert per.filter("m != 1 or n != 12").count() == 0
+
+
+def test_series_stay_whole_across_frames(monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_ROWS", 5)
+    table = pd.DataFrame({"k": [None] * 2 + ["a"] * 3 + ["b"] * 9 + ["c"] * 2, "t": range(16)})
+    frames = (table[i:i + 3] for i in range(0, 16, 3))
+    found = [s for batch in runner._batches(frames, ["k"]) for s in batch]
+    assert [list(s["t"]) for s in found] == [[0, 1], [2, 3, 4], [*range(5, 14)], [14, 15]]
+    assert list(runner._batches(iter([]), ["k"])) == []
