@@ -41,10 +41,9 @@ def ranked_with_offsets(totals: DataFrame, keys: Keys = ("company",), name: str
     Where the cuts fall changes no result."""
     keys = list(keys)
     place = F.struct(F.col(value).isNull().alias("missing"), (-F.col(value)).alias("value"), F.col(name).alias("name"))
-    step = F.greatest(F.lit(1), F.floor(F.col("_all") / (parts * SAMPLED_PER_PART))).cast("long")
-    sampled = F.when(F.pmod(F.xxhash64(*keys, name), step) == 0, place)
-    cuts = (totals.withColumn("_all", totals.agg(F.count(F.lit(1))).scalar())
-            .groupBy(*keys).agg(F.array_sort(F.collect_list(sampled)).alias("_sample"))
+    step = max(1, totals.count() // (parts * SAMPLED_PER_PART))
+    sampled = F.when(F.pmod(F.xxhash64(*keys, name), F.lit(step)) == 0, place)
+    cuts = (totals.groupBy(*keys).agg(F.array_sort(F.collect_list(sampled)).alias("_sample"))
             .select(*keys, F.filter("_sample", lambda row, i: (i + 1) % SAMPLED_PER_PART == 0).alias("_cuts")))
     part = F.size(F.filter("_cuts", lambda cut: cut < place))
     placed = join_key_values(totals, cuts, keys, name).withColumn("_b", part).drop("_cuts")
