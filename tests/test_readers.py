@@ -263,3 +263,15 @@ def test_sheet_damaged_at_its_end_gives_no_rows():
     row = '<row r="1"><c r="A1"><v>1</v></c></row>'
     with pytest.raises(workbooks.WORKBOOK_ERRORS):
         next(sheet_rows(_workbook(f"<worksheet {main}><sheetData>{row}</sheetData>")))
+
+
+def test_text_without_quotes_is_parsed_once(monkeypatch):
+    passes, text_rows = [], readers._text_rows
+    monkeypatch.setattr(readers, "_text_rows", lambda *args: passes.append(1) or text_rows(*args))
+    for content, want in ((b"a;b\n1;2\n", 1), (b'a;b\n"1";2\n', 2)):
+        for stored in (content, gzip.compress(content)):
+            passes.clear()
+            assert [row for _, row in readers._whole_text_rows(stored, ";")] == [["a", "b"], ["1", "2"]]
+            assert len(passes) == want
+    with pytest.raises(EOFError):
+        readers._whole_text_rows(gzip.compress(b"a;b\n" * 1000)[:-12], ";")

@@ -30,6 +30,7 @@ import sys
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate, chain, islice
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,8 @@ LARGE_FILE = 1 << 30
 EXCEL_GLOB = "*.[xX][lL][sS]*"
 #: Rows handed to Spark at a time.
 BATCH_ROWS = 5000
+#: Bytes of a text file that are looked at together.
+BLOCK = 1 << 20
 
 _GZIP, _ZIP, _OLD_WORKBOOK = b"\x1f\x8b", b"PK\x03\x04", b"\xd0\xcf\x11\xe0"
 _END = "\0end of file\0"
@@ -74,13 +77,16 @@ def _delimiter_of(line: str) -> str:
     return best[0] if len(best) == 1 else ";"
 
 
+def _inflated(content: bytes) -> IO[bytes]:
+    raw = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=raw) if content.startswith(_GZIP) else raw
+
+
 def _text_rows(content: bytes, delimiter: str | None) -> Rows:
     """Numbered rows of a plain or gzip-compressed text file, inflated as they
     are read. Blank lines are dropped; numbering counts them."""
     csv.field_size_limit(sys.maxsize)
-    raw = io.BytesIO(content)
-    stream = io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if content.startswith(_GZIP) else raw,
-                              encoding="utf-8-sig", errors="replace", newline="")
+    stream = io.TextIOWrapper(_inflated(content), encoding="utf-8-sig", errors="replace", newline="")
     first = stream.readline()
     for number, row in enumerate(csv.reader(chain([first], stream, [_END]),
                                             delimiter=delimiter or _delimiter_of(first)), start=1):
@@ -91,9 +97,12 @@ def _text_rows(content: bytes, delimiter: str | None) -> Rows:
 
 
 def _whole_text_rows(content: bytes, delimiter: str | None) -> Rows:
-    """As ``_text_rows``, after one pass that finds damage anywhere in the file."""
-    for _ in _text_rows(content, delimiter):
-        pass
+    """As ``_text_rows``, after one pass that finds damage anywhere in the file.
+    Where no field is quoted, only the compression can be damaged."""
+    stream = _inflated(content)
+    if any(b'"' in block for block in iter(lambda: stream.read(BLOCK), b"")):
+        for _ in _text_rows(content, delimiter):
+            pass
     return _text_rows(content, delimiter)
 
 
